@@ -15,8 +15,8 @@ HOST = r"^([^ ]+) "
 TIME = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 REQUEST = r'^[^"]*"([^"]*)"'
-STATUS = r'^[^"]*"[^"]*" (\d{3})(?![0-9])'
-SIZE = r'^[^"]*"[^"]*" \d{3} (\d+)(?![0-9])'
+STATUS = r'^[^"]*"[^"]*" (\d{3})(?:[^0-9]|$)'
+SIZE = r'^[^"]*"[^"]*" \d{3} (\d+)'
 
 PARSED_COLUMNS = ["received_at", "server", "host", "ts", "method", "endpoint", "protocol",
                   "status", "content_size"]

@@ -46,3 +46,24 @@ def arg_max(df: DataFrame, value: str, key: str) -> DataFrame:
     """
     best = df.agg(F.max(F.struct(F.col(value), F.col(key))).alias("_best"))
     return best.select(F.col("_best")[key].alias(key), F.col("_best")[value].alias(value))
+
+
+def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str,
+                           rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct non-null ``value`` count per ``key`` within a few percent.
+
+    Each key gets a HyperLogLog++ sketch (relative standard error ``rsd``; sketches merge
+    by register maxima, so the estimate ignores row order and partitioning). A single
+    register collision is already a large relative error for a handful of values, so keys
+    whose estimate is below ``exact_below`` are counted exactly from their distinct
+    (key, value) pairs, which are deduplicated map-side before the shuffle.
+    """
+    present = df.where(F.col(value).isNotNull())
+    sketch = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = sketch.where(F.col("_est") < exact_below).select(key)
+    exact = (present.join(small, key, "left_semi")
+             .select(key, value).distinct()
+             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
+    return (sketch.join(exact, key, "left")
+            .select(key, F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0))
+                    .cast("bigint").alias(name)))

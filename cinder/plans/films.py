@@ -9,7 +9,7 @@ from cinder.functions.text import strip_non_ascii
 from cinder.operators.dimensions import (attach, clean_ratings, film_dimension, film_titles,
                                          quarantined_ratings)
 from cinder.operators.ranking import top_k
-from cinder.operators.relational import histogram
+from cinder.operators.relational import approx_distinct_by_key, histogram
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
 from cinder.sources.tables import read_table
@@ -127,13 +127,9 @@ FROM c LEFT JOIN t USING (item_id) GROUP BY c.item_id ORDER BY c.item_id
 
 def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str,
                                     rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per film (relative std. error ``rsd``).
-
-    Sketches merge by register maxima, so the estimate does not depend on partitioning.
-    """
-    ratings = read_table(spark, data_dir, "ratings")
-    return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("est_users"))
+    """Distinct raters per film (all rows), estimated within a few percent."""
+    ratings = read_table(spark, data_dir, "ratings").select("item_id", "user_id")
+    return approx_distinct_by_key(ratings, "item_id", "user_id", "est_users", rsd)
 
 
 def ascii_titles(spark: SparkSession, data_dir: str) -> DataFrame:

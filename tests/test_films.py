@@ -47,3 +47,23 @@ def test_similar_films_all(compare):
 
 def test_co_rating_count(compare):
     compare(similarity.co_rating_count, similarity.CO_RATING_COUNT_SQL)
+
+
+def test_approx_raters_within_bound(spark, sf_small, duck):
+    got = films.approx_distinct_raters_per_film(spark, sf_small).toPandas()
+    exact = duck.execute(
+        "SELECT item_id, count(DISTINCT user_id) AS n FROM ratings GROUP BY item_id").df()
+    m = got.merge(exact, on="item_id", how="outer")
+    assert len(m) == len(got) == len(exact)
+    assert ((m.est_users - m.n).abs() <= 0.05 * m.n).all()
+
+
+def test_approx_distinct_large_groups(spark):
+    from cinder.operators.relational import approx_distinct_by_key
+    from pyspark.sql import functions as F
+    df = spark.range(0, 300000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    df = df.unionByName(spark.range(0, 5).select(F.lit(7).cast("long").alias("k"),
+                                                 F.col("id").alias("v")))
+    got = {r.k: r.est for r in approx_distinct_by_key(df, "k", "v", "est").collect()}
+    assert got[7] == 5
+    assert all(abs(got[k] - 100000) <= 5000 for k in (0, 1, 2))
