@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cinder.functions.text import strip_non_ascii
 from cinder.operators.dimensions import (attach, clean_ratings, film_dimension, film_titles,
                                          quarantined_ratings)
+from cinder.operators.merge import merge_batch, read_current
 from cinder.operators.ranking import top_k
 from cinder.operators.relational import approx_distinct_by_key, histogram
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
-from cinder.sources.tables import read_table
+from cinder.sources.tables import RATINGS, read_table
+from cinder.streaming.core import file_stream, run_to_end
 
 TOP_K = 10
 HISTORY_USER = 1
@@ -179,3 +181,32 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_HISTOGRAM_SQL = """
 SELECT rating, count(*) AS n FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST
 """
+
+
+def current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    glob: str | None = None, files_per_trigger: int | None = None
+                    ) -> DataFrame:
+    """Merge the rating stream, batch by batch, into the current-ratings table.
+
+    The stream's checkpoint records which files were merged, so a restart with the same
+    ``out_dir`` resumes without losing or re-merging a batch; replays are harmless anyway.
+    """
+    base = out_dir or work_path(spark, "current_ratings")
+    store = f"{base}/store"
+    source = file_stream(spark, data_dir, RATINGS,
+                         glob if glob is not None else "ratings.parquet", files_per_trigger)
+    query = (source.writeStream.option("checkpointLocation", f"{base}/checkpoint")
+             .foreachBatch(lambda batch, _id: merge_batch(batch, store))
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+    return read_current(spark, store)
+
+
+CURRENT_RATINGS_SQL = f"""
+WITH v AS ({_CLEAN})
+SELECT user_id, item_id, rating, rated_at, n_versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                               ORDER BY rated_at DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, item_id) AS n_versions FROM v)
+WHERE rn = 1
+"""

@@ -33,7 +33,7 @@ def parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table
 
 
-# DuckDB statement of the parse: each field from its own pattern, NULL when absent.
+# SQL statement of the parse: each field from its own pattern, NULL when absent.
 _PARSED = """
 SELECT received_at, server,
   nullif(regexp_extract(line, '^([^ ]+) ', 1), '') AS host,

@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.text import (DEFAULT_TOPICS, escape_non_ascii, first_hashtag,
-                                   mentioned_topics, strip_non_ascii, words)
+                                   strip_non_ascii, words)
+from cinder.operators.text import hashtag_counts, post_topics, word_counts
 from cinder.sources.tables import read_table
 
 
-def word_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """(word, n): occurrences of each lower-cased word."""
-    tokens = lines.select(F.explode(words(F.col(text_col))).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-
-
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over all book lines, least frequent first, then by word."""
     return word_counts(read_table(spark, data_dir, "book_lines")).orderBy("n", "word")
@@ -61,12 +56,6 @@ SELECT book_id, line_no, CAST(pos AS INTEGER) AS pos, word FROM (
 """
 
 
-def post_topics(posts: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
-    """(post_id, topic, text): one row per post and topic it mentions."""
-    return posts.select("post_id", "text",
-                        F.explode(mentioned_topics(F.col("text"), topics)).alias("topic"))
-
-
 def post_topic_matches(spark: SparkSession, data_dir: str,
                        topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
     posts = read_table(spark, data_dir, "posts")
@@ -81,14 +70,6 @@ SELECT p.post_id, t.topic FROM posts p JOIN (VALUES {_TOPICS_SQL}) AS t(topic)
 """
 
 
-def hashtag_counts(posts: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
-    """(topic, hashtag, n): posts per topic counted by their first hashtag."""
-    tagged = post_topics(posts, topics).select(
-        "topic", first_hashtag(F.col("text")).alias("hashtag"))
-    return (tagged.where(F.col("hashtag").isNotNull())
-            .groupBy("topic", "hashtag").agg(F.count(F.lit(1)).alias("n")))
-
-
 def hashtag_counts_by_topic(spark: SparkSession, data_dir: str,
                             topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
     """Per topic, first-hashtag counts, most frequent first."""
