@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from cinder.operators.merge import merge_batch, read_current
 from cinder.plans import films
-from conftest import assert_frames_match
+from helpers import assert_frames_match
 
 
 def _sorted(pdf):

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cinder.plans import films, logs, streams, text
-from conftest import assert_frames_match
+from helpers import assert_frames_match
 
 
 def _split_table(src_dir, table, parts, dest):
