@@ -33,9 +33,9 @@ def word_frequencies_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_FREQUENCIES_ASCII_SQL = f"""
-SELECT word, n FROM (
-  SELECT regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS word, count(*) AS n
-  FROM ({_WORDS}) GROUP BY 1 - 1, word) WHERE word <> '' ORDER BY n, word
+WITH c AS (SELECT word, count(*) AS n FROM ({_WORDS}) GROUP BY word),
+s AS (SELECT regexp_replace(word, '[^\\x00-\\x7F]', '', 'g') AS word, n FROM c)
+SELECT word, n FROM s WHERE word <> '' ORDER BY n, word
 """
 
 
