@@ -40,6 +40,17 @@ def degrees(appearances: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.size("neighbors"), F.lit(0))).cast("bigint").alias("degree"))
 
 
+def adjacency(edges: DataFrame, with_counts: bool = False) -> DataFrame:
+    """The edge table, hash-partitioned by ``src`` and checkpointed once per search.
+
+    Every level joins the frontier to it on ``src``; with the edges already partitioned
+    that way only the (small) frontier is shuffled, and the edge aggregation is not
+    recomputed per level.
+    """
+    cols = ["src", "dst", "n_listed"] if with_counts else ["src", "dst"]
+    return edges.select(*cols).repartition("src").checkpoint(eager=True)
+
+
 @dataclass
 class Traversal:
     """Result of a breadth-first search: one checkpointed frontier table per level."""
@@ -63,7 +74,7 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
     """Breadth-first search along directed edges (src, dst) from ``source``."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    links = edges.select("src", "dst")
+    links = adjacency(edges)
     start = spark.createDataFrame([(source,)], T.StructType([T.StructField("hero_id", T.LongType())]))
     levels = [_frontier_df(spark, start, 0)]
     sizes = [1]
@@ -96,8 +107,9 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int,
         return 0, 0
     spark = edges.sparkSession
     checkpoint_root(spark)
-    links = edges.select("src", "dst")
-    into_target = edges.where(F.col("dst") == target).select("src", "n_listed")
+    links = adjacency(edges, with_counts=True)
+    into_target = links.where(F.col("dst") == target).select("src", "n_listed")
+    links = links.select("src", "dst")
     frontier = spark.createDataFrame([(source,)], "hero_id long")
     visited = frontier
     for depth in range(1, max_depth + 1):

@@ -52,18 +52,25 @@ def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str,
                            rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct non-null ``value`` count per ``key`` within a few percent.
 
-    Each key gets a HyperLogLog++ sketch (relative standard error ``rsd``; sketches merge
-    by register maxima, so the estimate ignores row order and partitioning). A single
-    register collision is already a large relative error for a handful of values, so keys
-    whose estimate is below ``exact_below`` are counted exactly from their distinct
-    (key, value) pairs, which are deduplicated map-side before the shuffle.
+    A HyperLogLog++ sketch (relative standard error ``rsd``) has a fixed-size buffer per
+    key, which is wasteful for the many keys with few rows, and one register collision is
+    already a large relative error for a handful of values. So:
+
+    * keys with fewer than ``exact_below`` rows are counted exactly from their distinct
+      (key, value) pairs, deduplicated map-side before the shuffle;
+    * only keys with more rows get a sketch (sketches merge by register maxima, so the
+      estimate ignores row order and partitioning); a sketch under ``exact_below`` is
+      replaced by the exact count as well.
     """
-    present = df.where(F.col(value).isNotNull())
-    sketch = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = sketch.where(F.col("_est") < exact_below).select(key)
-    exact = (present.join(small, key, "left_semi")
-             .select(key, value).distinct()
+    present = df.select(key, value).where(F.col(value).isNotNull())
+    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    big = rows.where(F.col("_rows") >= exact_below).select(key)
+    sketch = (present.join(big, key, "left_semi")
+              .groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")))
+    exact_keys = (rows.where(F.col("_rows") < exact_below).select(key)
+                  .unionByName(sketch.where(F.col("_est") < exact_below).select(key)))
+    exact = (present.join(exact_keys, key, "left_semi").distinct()
              .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, key, "left")
+    return (rows.select(key).join(sketch, key, "left").join(exact, key, "left")
             .select(key, F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0))
                     .cast("bigint").alias(name)))

@@ -67,3 +67,42 @@ def test_approx_distinct_large_groups(spark):
     got = {r.k: r.est for r in approx_distinct_by_key(df, "k", "v", "est").collect()}
     assert got[7] == 5
     assert all(abs(got[k] - 100000) <= 5000 for k in (0, 1, 2))
+
+
+def _small_ratings(spark):
+    # made-up (user, item, rating) rows; user 4 rates only item 20
+    rows = [(1, 10, 5.0), (1, 20, 4.0), (1, 30, 1.0), (2, 10, 3.0), (2, 20, 3.0),
+            (3, 10, 4.0), (3, 30, 2.0), (4, 20, 5.0), (5, 40, 0.0), (5, 10, 2.0)]
+    return spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+
+
+def test_small_similarity_case(spark):
+    from cinder.operators.similarity import co_rating_count, item_similarities, similar_items
+    r = _small_ratings(spark)
+    got = {(x.item_a, x.item_b): (round(x.score, 6), x.strength)
+           for x in item_similarities(r).collect()}
+    assert got == {(10, 20): (0.994692, 2), (10, 30): (0.907959, 2), (20, 30): (1.0, 1),
+                   (10, 40): (0.0, 1)}
+    assert co_rating_count(r).first()[0] == 22
+    assert [x.other_id for x in similar_items(r, 20, 0.0, 1).collect()] == [10]
+    assert [x.other_id for x in similar_items(r, 20, 0.0, 0).collect()] == [30, 10]
+
+
+def test_blocking_and_anchor_agree(spark, sf_small):
+    from pyspark.sql import functions as F
+    from cinder.operators.similarity import item_similarities, item_similarities_for
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    whole = item_similarities(ratings)
+    blocked = item_similarities(ratings, rows_per_block=3)  # every active user is split
+    assert whole.exceptAll(blocked).count() == 0 and blocked.exceptAll(whole).count() == 0
+    anchored = item_similarities_for(ratings, 7)
+    filtered = whole.where((F.col("item_a") == 7) | (F.col("item_b") == 7))
+    assert anchored.exceptAll(filtered).count() == 0 and filtered.exceptAll(anchored).count() == 0
+
+
+def test_similar_all_law(spark, sf_small):
+    from cinder.operators.similarity import item_similarities, similar_items, similar_items_all
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    every = similar_items_all(item_similarities(ratings)).where("item_id = 16").drop("item_id")
+    one = similar_items(ratings, 16)
+    assert sorted(map(tuple, every.collect())) == sorted(map(tuple, one.collect()))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from cinder.operators import graph
 from cinder.plans import heroes
 
-# adjacency lines of the small case: repeated neighbours and a vertex with none
+# made-up adjacency lines of the small case: repeated neighbours and a vertex with none
 LINES = [(1, [2, 3]), (2, [1, 4]), (3, [1, 4]), (4, [2, 3]), (4, [5]), (5, [4]), (6, [])]
 
 

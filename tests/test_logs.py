@@ -13,6 +13,7 @@ def _lines(spark, lines):
                                  "received_at timestamp, server string, line string")
 
 
+# made-up log lines, including damaged ones, for the test
 SAMPLE = [
     'a.example.org - - [02/Jan/2024:10:00:05 -0500] "GET /x HTTP/1.1" 200 512',
     '192.0.2.1 - - [02/Jan/2024:15:00:10 +0000] "GET /x HTTP/1.1" 200 -',
