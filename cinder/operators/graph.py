@@ -41,14 +41,15 @@ def degrees(appearances: DataFrame) -> DataFrame:
 
 
 def adjacency(edges: DataFrame, with_counts: bool = False) -> DataFrame:
-    """The edge table, hash-partitioned by ``src`` and checkpointed once per search.
+    """The edge table, checkpointed once per search so levels do not recompute it.
 
-    Every level joins the frontier to it on ``src``; with the edges already partitioned
-    that way only the (small) frontier is shuffled, and the edge aggregation is not
-    recomputed per level.
+    It keeps the balanced (src, dst) partitioning of its aggregation rather than being
+    clustered by ``src``: a hub's out-edges then spread over many partitions. Each level
+    joins the frontier on ``src``; adaptive execution broadcasts a frontier whose measured
+    size is small, and otherwise shuffles both sides and splits skewed partitions.
     """
     cols = ["src", "dst", "n_listed"] if with_counts else ["src", "dst"]
-    return edges.select(*cols).repartition("src").checkpoint(eager=True)
+    return edges.select(*cols).checkpoint(eager=True)
 
 
 @dataclass
