@@ -6,6 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def run_sql(spark, query: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and run ``query``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def lookup(df: DataFrame, key: str, value: str, keys: DataFrame) -> DataFrame:
+    """The least ``value`` of ``df`` for each row of ``keys`` (NULL when absent).
+
+    Taking the least value keeps one row per key, so the lookup never multiplies rows.
+    """
+    one = df.groupBy(key).agg(F.min(value).alias(value))
+    return keys.join(one, key, "left")
+
+
 def histogram(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
     """Rows per distinct value (NULL is a value of its own), ordered by value, NULL first."""
     return (df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators.ranking import global_row_number
-from cinder.operators.relational import decimal_total_by_key, histogram, mean_by_key
+from cinder.operators.relational import decimal_total_by_key, histogram, mean_by_key, run_sql
 from cinder.session import work_path
 from cinder.sources.sinks import write_lines
 from cinder.sources.tables import read_table
@@ -30,10 +30,11 @@ WHERE age IS NOT NULL AND num_friends IS NOT NULL GROUP BY age ORDER BY age
 
 def teens_sql(spark: SparkSession, data_dir: str, view_name: str = "people") -> DataFrame:
     """People aged 13 to 19 inclusive, selected with SQL over a named view."""
-    read_table(spark, data_dir, "people").createOrReplaceTempView(view_name)
-    return spark.sql(
-        f"SELECT person_id, name, age, num_friends FROM {view_name} "
-        f"WHERE age BETWEEN {TEEN_MIN_AGE} AND {TEEN_MAX_AGE}")
+    people = read_table(spark, data_dir, "people")
+    return run_sql(spark,
+                   f"SELECT person_id, name, age, num_friends FROM {view_name} "
+                   f"WHERE age BETWEEN {TEEN_MIN_AGE} AND {TEEN_MAX_AGE}",
+                   {view_name: people})
 
 
 TEENS_SQL_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinder.functions.math import tenths_to_celsius
 from cinder.session import work_path
-from cinder.sources.sinks import write_lines
+from cinder.sources.sinks import format_report, write_lines
 from cinder.sources.tables import read_table
 
 
@@ -72,10 +72,8 @@ GROUP BY station
 def temperature_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
     """'<station>\\t<min>C' lines with two decimals, by station; also written as text."""
-    mins = min_temperature_by_station(spark, data_dir)
-    line = F.concat(F.col("station"), F.lit("\t"),
-                    F.format_string("%.2f", F.col("min_celsius")), F.lit("C"))
-    report = mins.select(line.alias("line"), "station").orderBy("station").select("line")
+    mins = min_temperature_by_station(spark, data_dir).orderBy("station")
+    report = format_report(mins, "%s\t%.2fC", [F.col("station"), F.col("min_celsius")])
     write_lines(report, "line", out_dir or work_path(spark, "temperature_report"))
     return report
 

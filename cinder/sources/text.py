@@ -23,9 +23,26 @@ _RAW_RATING = T.StructType([T.StructField(n, T.StringType()) for n in
 _DIGITS = r"^[0-9]+$"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per text line, column ``value``."""
+    return spark.read.text(path)
+
+
+def drop_non_numeric(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows whose ``col`` is all digits (drops header and damaged lines)."""
+    return df.where(F.col(col).rlike(_DIGITS))
+
+
+def split_fields(lines: DataFrame, pattern: str, names: list[str], col: str = "value"
+                 ) -> DataFrame:
+    """Split a text column on ``pattern`` and name the leading fields (NULL if missing)."""
+    parts = F.split(F.col(col), pattern)
+    return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+
+
 def _typed_ratings(raw: DataFrame) -> DataFrame:
     """Keep rows whose user field is all digits and cast the four fields."""
-    kept = raw.where(F.col("user").rlike(_DIGITS))
+    kept = drop_non_numeric(raw, "user")
     return kept.select(
         F.col("user").cast("bigint").alias("user_id"),
         F.col("item").cast("bigint").alias("item_id"),
@@ -77,7 +94,7 @@ def read_catalog(spark: SparkSession, path: str, dialect: str,
         df = (spark.read.schema(_CATALOG_COMMA).option("header", True).option("quote", '"')
               .option("escape", '"').option("encoding", encoding)
               .option("nullValue", _NO_NULL_MARKER).csv(path))
-        return df.where(F.col("movieId").rlike(_DIGITS)).select(
+        return drop_non_numeric(df, "movieId").select(
             F.col("movieId").cast("bigint").alias("item_id"), "title")
     pattern = {"pipe": r"^([0-9]+)\|([^|]*)\|", "colons": r"^([0-9]+)::(.*)::"}[dialect]
     lines = spark.read.option("encoding", encoding).text(path)

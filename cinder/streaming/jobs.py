@@ -24,11 +24,17 @@ def status_counts(log_lines: DataFrame) -> DataFrame:
     return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
-def arrival_window_counts(log_lines: DataFrame) -> DataFrame:
+def stamp_arrival(df: DataFrame, name: str = "arrived_at") -> DataFrame:
+    """Adds the processing time of the micro-batch (one value per trigger)."""
+    return df.withColumn(name, F.current_timestamp())
+
+
+def arrival_window_counts(log_lines: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Requests per endpoint in 30 s windows sliding by 10 s over arrival time, ranked
-    across all windows."""
+    across all windows. ``time_col`` is the collector's arrival stamp by default; pass the
+    column added by :func:`stamp_arrival` to window on processing time instead."""
     parsed = parse_access_log(log_lines)
-    counts = sliding_counts(parsed, "received_at", "endpoint")
+    counts = sliding_counts(parsed, time_col, "endpoint")
     return counts.orderBy(F.desc("n"), "window_start", "endpoint")
 
 
