@@ -16,7 +16,8 @@ from cinder.plans.logs import _PARSED, unparsed
 from cinder.session import work_path
 from cinder.sources.tables import SCHEMAS, read_table
 from cinder.streaming import jobs
-from cinder.streaming.core import append_files, file_stream, publish_complete, run_to_end
+from cinder.streaming.core import (append_split, file_stream, publish_complete, read_appended,
+                                   run_to_end)
 
 
 def _source(spark: SparkSession, folder: str, table: str, glob: str | None,
@@ -76,11 +77,10 @@ def stream_parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | N
     """Append parsed requests to a table and unparsed lines to a quarantine, exactly once."""
     base = out_dir or work_path(spark, "stream_parse_access_log")
     parsed = jobs.parsed_lines(_source(spark, data_dir, "access_log", glob, files_per_trigger))
-    run_to_end(
-        append_files(parsed, f"{base}/requests", f"{base}/checkpoint_requests"),
-        append_files(unparsed(parsed), f"{base}/quarantine", f"{base}/checkpoint_quarantine"),
-    )
-    return spark.read.parquet(f"{base}/requests")
+    outputs = {f"{base}/requests": lambda batch: batch,
+               f"{base}/quarantine": unparsed}
+    run_to_end(append_split(parsed, outputs, f"{base}/checkpoint"))
+    return read_appended(spark, f"{base}/requests")
 
 
 STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({_PARSED}) GROUP BY status"

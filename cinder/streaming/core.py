@@ -4,7 +4,8 @@ Sources are folders of Parquet files read with a declared schema; every new file
 input. Running results are published with ``foreachBatch``: each trigger overwrites the
 result table with the complete current answer, so re-running a micro-batch after a failure
 rewrites the same table (idempotent). Appended tables use Spark's file sink, whose commit
-log makes every micro-batch land exactly once across restarts.
+log makes every micro-batch land exactly once across restarts; a batch that feeds several
+tables is written to a per-batch partition of each, which a re-run replaces.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,6 +61,46 @@ def append_files(rows: DataFrame, table_path: str, checkpoint: str, available_no
     return writer.start()
 
 
+def write_batch_split(batch: DataFrame, batch_id: int,
+                      outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Write one batch into partition ``batch_id=<id>`` of every output table."""
+    batch.persist()
+    try:
+        for path, select in outputs.items():
+            (select(batch).withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(path))
+    finally:
+        batch.unpersist()
+
+
+def append_split(rows: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                 checkpoint: str, available_now: bool = True,
+                 name: str | None = None) -> StreamingQuery:
+    """Append every micro-batch to several tables from one pass over the input.
+
+    ``outputs`` maps a table path to the selection of the batch it receives. Each batch
+    is computed once (persisted while it is written) and lands in partition
+    ``batch_id=<id>`` of every table, written with dynamic partition overwrite: a batch
+    re-run after a failure replaces its own partition, so no row is lost or doubled.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_split(batch, batch_id, outputs)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`append_split`, without its batch partition column."""
+    return spark.read.parquet(path).drop("batch_id")
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to consume all input; re-raise their failures."""
     for q in queries:

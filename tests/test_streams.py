@@ -92,4 +92,13 @@ def test_parse_stream_exactly_once(spark, sf_small):
     want = logs.parsed_requests(spark, sf_small).toPandas()
     assert_frames_match(_sorted(got), _sorted(want))
     quarantine = spark.read.parquet(f"{out}/quarantine").count()
+    # replaying a batch replaces its partition instead of appending again
+    from cinder.streaming.core import write_batch_split
+    replay = tempfile.mkdtemp(prefix="cinder-replay-") + "/t"
+    batch = spark.read.parquet(f"{out}/requests").where("batch_id = 0").drop("batch_id")
+    n = batch.count()
+    for _ in range(2):
+        write_batch_split(batch, 0, {replay: lambda b: b})
+    write_batch_split(batch.limit(5), 1, {replay: lambda b: b})
+    assert spark.read.parquet(replay).count() == n + 5
     assert quarantine == int(((want.status.isna()) | (want.ts.isna())).sum())
