@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinder.session import checkpoint_root
+
 
 def run_sql(spark, query: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Register each DataFrame as a temporary view under its name and run ``query``."""
@@ -77,9 +79,14 @@ def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str,
     * only keys with more rows get a sketch (sketches merge by register maxima, so the
       estimate ignores row order and partitioning); a sketch under ``exact_below`` is
       replaced by the exact count as well.
+
+    The (key, value) projection is checkpointed first, so an expensive input (such as
+    parsed log lines) is computed once for the three branches.
     """
-    present = df.select(key, value).where(F.col(value).isNotNull())
-    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    checkpoint_root(df.sparkSession)
+    pairs = df.select(key, value).checkpoint(eager=True)
+    present = pairs.where(F.col(value).isNotNull())
+    rows = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     big = rows.where(F.col("_rows") >= exact_below).select(key)
     sketch = (present.join(big, key, "left_semi")
               .groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")))
