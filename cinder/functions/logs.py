@@ -39,8 +39,8 @@ def request_fields(line: Column) -> dict[str, Column]:
         "method": F.when(has_request, F.get(parts, 0)),
         "endpoint": F.when(has_request, F.get(parts, 1)),
         "protocol": F.when(has_request, F.get(parts, 2)),
-        "status": _group(line, STATUS).cast("int"),
-        "content_size": _group(line, SIZE).cast("bigint"),
+        "status": _group(line, STATUS).try_cast("int"),
+        "content_size": _group(line, SIZE).try_cast("bigint"),
     }
 
 

@@ -46,9 +46,9 @@ SELECT received_at, server,
        THEN string_split(regexp_extract(line, '^[^"]*"([^"]*)"', 1), ' ')[2] END AS endpoint,
   CASE WHEN regexp_matches(line, '^[^"]*"([^"]*)"')
        THEN string_split(regexp_extract(line, '^[^"]*"([^"]*)"', 1), ' ')[3] END AS protocol,
-  CAST(nullif(regexp_extract(line, '^[^"]*"[^"]*" ([0-9]{3})(?:[^0-9]|$)', 1), '') AS INTEGER)
+  TRY_CAST(nullif(regexp_extract(line, '^[^"]*"[^"]*" ([0-9]{3})(?:[^0-9]|$)', 1), '') AS INTEGER)
     AS status,
-  CAST(nullif(regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+)', 1), '') AS BIGINT)
+  TRY_CAST(nullif(regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+)', 1), '') AS BIGINT)
     AS content_size
 FROM access_log
 """

@@ -21,6 +21,7 @@ SAMPLE = [
     "garbage",
     "",
     '10.0.0.1 - - [02/Jan/2024:10:00:31 +0530] "GET /z HT',
+    'h - - [31/Feb/2024:10:00:31 +0000] "GET /w HTTP/1.0" 200 123456789012345678901234567890',
 ]
 
 
@@ -36,6 +37,7 @@ def test_parse_small_case(spark):
     assert rows[4].host is None and rows[4].status is None
     assert rows[5].host == "10.0.0.1" and rows[5].method is None
     assert rows[5].ts == dt.datetime(2024, 1, 2, 4, 30, 31)
+    assert rows[6].ts is None and rows[6].status == 200 and rows[6].content_size is None
 
 
 def test_sliding_small_case(spark):
