@@ -150,14 +150,25 @@ PEOPLE_CSV = T.StructType([
 ])
 
 
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   mode: str = "FAILFAST", header: bool = False) -> DataFrame:
+    """Delimited text with a declared schema (no inference).
+
+    ``FAILFAST`` makes a malformed value fail the read with an error naming the file;
+    ``PERMISSIVE`` turns it into NULLs. Quotes are doubled inside quoted fields; spaces
+    around values are kept.
+    """
+    return (spark.read.schema(schema).option("sep", sep).option("header", header)
+            .option("mode", mode).option("quote", '"').option("escape", '"').csv(path))
+
+
 def read_people(spark: SparkSession, path: str) -> DataFrame:
     """Headerless 'id,name,age,num_friends' files with a declared schema.
 
     The read fails (naming the file) on a present but malformed number instead of
     returning a row; empty fields are NULL and spaces around names are kept.
     """
-    return (spark.read.schema(PEOPLE_CSV).option("header", False).option("mode", "FAILFAST")
-            .option("quote", '"').option("escape", '"').csv(path))
+    return read_delimited(spark, path, PEOPLE_CSV)
 
 
 _RAW_WEATHER = T.StructType([T.StructField(n, T.StringType()) for n in

@@ -29,6 +29,17 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                files_per_trigger: int | None = None, name: str = "line") -> DataFrame:
+    """Stream the text lines of files appearing in ``folder`` as column ``name``."""
+    reader = spark.readStream
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.text(folder).withColumnRenamed("value", name)
+
+
 def publish_complete(result: DataFrame, table_path: str, checkpoint: str,
                      finish: Callable[[DataFrame], DataFrame] | None = None,
                      available_now: bool = True, name: str | None = None) -> StreamingQuery:

@@ -102,3 +102,25 @@ def test_parse_stream_exactly_once(spark, sf_small):
     write_batch_split(batch.limit(5), 1, {replay: lambda b: b})
     assert spark.read.parquet(replay).count() == n + 5
     assert quarantine == int(((want.status.isna()) | (want.ts.isna())).sum())
+
+
+def test_raw_log_text_stream(spark):
+    from cinder.streaming.core import line_stream, publish_complete, run_to_end
+    from cinder.streaming.jobs import arrival_window_counts, stamp_arrival, status_counts
+    src = tempfile.mkdtemp(prefix="cinder-logtext-")
+    # made-up log lines, one damaged, spread over two files
+    with open(f"{src}/a.log", "w") as f:
+        f.write('h1 - - [02/Jan/2024:10:00:05 -0500] "GET /x HTTP/1.1" 200 512\n'
+                'h2 - - [02/Jan/2024:10:00:06 -0500] "GET /y HTTP/1.1" 404 7\n')
+    with open(f"{src}/b.log", "w") as f:
+        f.write('h3 - - [02/Jan/2024:10:00:07 -0500] "GET /x HTTP/1.1" 200 -\ngarbage')
+    out = tempfile.mkdtemp(prefix="cinder-logtext-out-")
+    lines = line_stream(spark, src, files_per_trigger=1)
+    run_to_end(publish_complete(status_counts(lines), f"{out}/status", f"{out}/ck1"))
+    got = {r.status: r.n for r in spark.read.parquet(f"{out}/status").collect()}
+    assert got == {200: 2, 404: 1, None: 1}
+    stamped = stamp_arrival(line_stream(spark, src))
+    run_to_end(publish_complete(arrival_window_counts(stamped, "arrived_at"), f"{out}/urls",
+                                f"{out}/ck2"))
+    urls = spark.read.parquet(f"{out}/urls")
+    assert urls.groupBy().sum("n").first()[0] == 3 * 4
