@@ -4,7 +4,7 @@ from cinder.plans import text
 
 
 def _py_words(line):
-    # reference tokenizer: Unicode lower-casing, split on non (letter|number|_)
+    # independent tokenizer: Unicode lower-casing, split on non (letter|number|_)
     return [w for w in regex.split(r"[^\p{L}\p{N}_]+", line.lower()) if w]
 
 
