@@ -210,3 +210,35 @@ SELECT user_id, item_id, rating, rated_at, n_versions FROM (
          count(*) OVER (PARTITION BY user_id, item_id) AS n_versions FROM v)
 WHERE rn = 1
 """
+
+
+def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rated films, clean ratings and their mean, most rated genre first.
+
+    A film counts once for each distinct genre in its catalogue genre list; films without
+    a catalogue row or without genres count for none. Ratings are aggregated per film
+    before the catalogue join, so the join and the genre explode work on one row per film.
+    """
+    per_film = clean_ratings(read_table(spark, data_dir, "ratings")).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    genres = film_dimension(read_table(spark, data_dir, "films")).select(
+        "item_id", F.array_distinct("genres").alias("genres"))
+    tagged = per_film.join(genres, "item_id").select(
+        "item_id", "n", "s", F.explode("genres").alias("genre"))
+    return (tagged.groupBy("genre")
+            .agg(F.count(F.lit(1)).alias("n_films"), F.sum("n").alias("n_ratings"),
+                 (F.sum("s") / F.sum("n")).alias("mean_rating"))
+            .orderBy(F.desc("n_ratings"), "genre"))
+
+
+GENRE_POPULARITY_SQL = f"""
+WITH c AS ({_CLEAN}),
+p AS (SELECT item_id, count(*) AS n, sum(rating) AS s FROM c GROUP BY item_id),
+f AS (SELECT item_id, CASE WHEN min(genres) = '(no genres listed)' THEN CAST([] AS VARCHAR[])
+                           ELSE list_distinct(string_split(min(genres), '|')) END AS g
+      FROM films GROUP BY item_id),
+x AS (SELECT unnest(f.g) AS genre, p.n, p.s FROM p JOIN f USING (item_id))
+SELECT genre, count(*) AS n_films, CAST(sum(n) AS BIGINT) AS n_ratings,
+       sum(s) / sum(n) AS mean_rating
+FROM x GROUP BY genre ORDER BY n_ratings DESC, genre
+"""

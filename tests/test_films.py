@@ -106,3 +106,8 @@ def test_similar_all_law(spark, sf_small):
     every = similar_items_all(item_similarities(ratings)).where("item_id = 16").drop("item_id")
     one = similar_items(ratings, 16)
     assert sorted(map(tuple, every.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_genre_popularity(compare):
+    got = compare(films.genre_popularity, films.GENRE_POPULARITY_SQL, ordered=True)
+    assert len(got) > 0 and got["n_ratings"].is_monotonic_decreasing
