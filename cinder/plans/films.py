@@ -242,3 +242,26 @@ SELECT genre, count(*) AS n_films, CAST(sum(n) AS BIGINT) AS n_ratings,
        sum(s) / sum(n) AS mean_rating
 FROM x GROUP BY genre ORDER BY n_ratings DESC, genre
 """
+
+
+def utc_month(ts: str) -> F.Column:
+    """First day of the UTC calendar month of an instant, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+    return F.trunc(day, "month")
+
+
+def monthly_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and UTC month of rating time: clean ratings and their mean, to follow how a
+    film's reception moves over the years. Ordered by film, then month."""
+    clean = clean_ratings(read_table(spark, data_dir, "ratings"))
+    return (clean.groupBy("item_id", utc_month("rated_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+            .orderBy("item_id", "month"))
+
+
+MONTHLY_FILM_RATINGS_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT item_id, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM c GROUP BY 1, 2 ORDER BY item_id, month
+"""

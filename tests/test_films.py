@@ -111,3 +111,12 @@ def test_similar_all_law(spark, sf_small):
 def test_genre_popularity(compare):
     got = compare(films.genre_popularity, films.GENRE_POPULARITY_SQL, ordered=True)
     assert len(got) > 0 and got["n_ratings"].is_monotonic_decreasing
+
+
+def test_monthly_film_ratings(compare, spark):
+    compare(films.monthly_film_ratings, films.MONTHLY_FILM_RATINGS_SQL, ordered=True)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        compare(films.monthly_film_ratings, films.MONTHLY_FILM_RATINGS_SQL, ordered=True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
