@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,7 +67,7 @@ class Traversal:
         return out
 
 
-def _frontier_df(spark: SparkSession, ids: DataFrame, depth: int) -> DataFrame:
+def _frontier_df(ids: DataFrame, depth: int) -> DataFrame:
     return ids.select(F.col("hero_id").cast("bigint"), F.lit(depth).cast("int").alias("distance"))
 
 
@@ -77,7 +77,7 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
     checkpoint_root(spark)
     links = adjacency(edges)
     start = spark.createDataFrame([(source,)], T.StructType([T.StructField("hero_id", T.LongType())]))
-    levels = [_frontier_df(spark, start, 0)]
+    levels = [_frontier_df(start, 0)]
     sizes = [1]
     visited = levels[0].select("hero_id")
     frontier = levels[0]
@@ -85,7 +85,7 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
         reached = (frontier.join(links, frontier["hero_id"] == links["src"])
                    .select(F.col("dst").alias("hero_id")).distinct()
                    .join(visited, "hero_id", "left_anti"))
-        nxt = _frontier_df(spark, reached, depth).checkpoint(eager=True)
+        nxt = _frontier_df(reached, depth).checkpoint(eager=True)
         size = nxt.count()
         if size == 0:
             break

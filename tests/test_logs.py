@@ -1,7 +1,5 @@
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import functions as F
 
 from cinder.functions.logs import parse_access_log
 from cinder.operators.windows import sliding_counts

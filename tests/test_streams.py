@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from cinder.plans import films, logs, streams, text
 from helpers import assert_frames_match
