@@ -67,7 +67,8 @@ def arg_max(df: DataFrame, value: str, key: str) -> DataFrame:
 
 
 def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str,
-                           rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+                           rsd: float = 0.01, exact_below: int = 200,
+                           materialize: bool = True) -> DataFrame:
     """Distinct non-null ``value`` count per ``key`` within a few percent.
 
     A HyperLogLog++ sketch (relative standard error ``rsd``) has a fixed-size buffer per
@@ -80,11 +81,14 @@ def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str,
       estimate ignores row order and partitioning); a sketch under ``exact_below`` is
       replaced by the exact count as well.
 
-    The (key, value) projection is checkpointed first, so an expensive input (such as
-    parsed log lines) is computed once for the three branches.
+    With ``materialize`` the (key, value) projection is checkpointed first, so an
+    expensive input (such as parsed log lines) is computed once for the three branches;
+    for a plain columnar scan, re-reading two columns is cheaper than writing them.
     """
-    checkpoint_root(df.sparkSession)
-    pairs = df.select(key, value).checkpoint(eager=True)
+    pairs = df.select(key, value)
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        pairs = pairs.checkpoint(eager=True)
     present = pairs.where(F.col(value).isNotNull())
     rows = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     big = rows.where(F.col("_rows") >= exact_below).select(key)

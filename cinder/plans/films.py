@@ -131,7 +131,8 @@ def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str,
                                     rsd: float = 0.01) -> DataFrame:
     """Distinct raters per film (all rows), estimated within a few percent."""
     ratings = read_table(spark, data_dir, "ratings").select("item_id", "user_id")
-    return approx_distinct_by_key(ratings, "item_id", "user_id", "est_users", rsd)
+    return approx_distinct_by_key(ratings, "item_id", "user_id", "est_users", rsd,
+                                  materialize=False)
 
 
 def ascii_titles(spark: SparkSession, data_dir: str) -> DataFrame:
