@@ -55,3 +55,13 @@ SELECT seq, user_id, item_id, rating, rated_at,
                  ELSE r + (seq - r * (q + 1) - 1) // q + 1 END AS INTEGER) AS fold
 FROM s, n
 """
+
+
+def fold_sets(spark: SparkSession, folds_path: str, i: int) -> tuple[DataFrame, DataFrame]:
+    """(training set, test set) of fold ``i`` from a table written by :func:`kfold_splits`.
+
+    Both read only the partitions they need: the test set is partition ``fold=i``, the
+    training set every other partition.
+    """
+    folds = spark.read.parquet(folds_path)
+    return (folds.where(F.col("fold") != i), folds.where(F.col("fold") == i))

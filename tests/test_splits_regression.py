@@ -66,3 +66,13 @@ def test_regression_matches_closed_form(compare):
     compare(regression.linear_regression_predictions,
             regression.LINEAR_REGRESSION_PREDICTIONS_SQL, rtol=1e-6)
     compare(regression.regression_test_rmse, regression.REGRESSION_TEST_RMSE_SQL, rtol=1e-6)
+
+
+def test_fold_sets_read_partitions(spark, sf_small):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="cinder-folds-") + "/folds"
+    total = split_jobs.kfold_splits(spark, sf_small, out_dir=out).count()
+    train, test = split_jobs.fold_sets(spark, out, 2)
+    assert train.count() + test.count() == total
+    assert test.select("fold").distinct().collect()[0][0] == 2
+    assert "PartitionFilters: [isnotnull(fold" in test._jdf.queryExecution().executedPlan().toString()
