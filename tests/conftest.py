@@ -1,3 +1,3 @@
-from helpers import compare, duck, sf_small, spark
+from helpers import compare, compare_odd, duck, sf_small, spark
 
-__all__ = ["compare", "duck", "sf_small", "spark"]
+__all__ = ["compare", "compare_odd", "duck", "sf_small", "spark"]

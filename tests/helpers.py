@@ -104,3 +104,19 @@ def compare(spark, duck, sf_small):
         assert_frames_match(got, want, ordered=ordered, rtol=rtol)
         return got
     return run
+
+
+@pytest.fixture(scope="session")
+def compare_odd(spark):
+    """Like ``compare`` but on the small tables full of nulls, repeats and repeated keys."""
+    odd = os.path.join(data_root(), "odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+
+    def run(job, sql, ordered=False, rtol=1e-9):
+        got = job(spark, odd).toPandas()
+        assert_frames_match(got, con.execute(sql).df(), ordered=ordered, rtol=rtol)
+        return got
+    return run
