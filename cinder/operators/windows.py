@@ -12,12 +12,17 @@ SLIDE = "10 seconds"
 
 
 def sliding_counts(df: DataFrame, time_col: str, key: str, size: str = WINDOW,
-                   slide: str = SLIDE) -> DataFrame:
+                   slide: str = SLIDE, watermark: str | None = None) -> DataFrame:
     """(window_start, window_end, key, n) over half-open windows aligned to the epoch.
 
-    Rows without a time fall in no window. Works on streaming input as well.
+    Rows without a time fall in no window. Works on streaming input as well. With a
+    ``watermark`` (a delay such as "10 minutes") a stream keeps state only for windows
+    that can still change and can emit each window once, in append mode, when it closes;
+    rows arriving later than the watermark are then left out.
     """
     timed = df.where(F.col(time_col).isNotNull())
+    if watermark:
+        timed = timed.withWatermark(time_col, watermark)
     counts = timed.groupBy(F.window(time_col, size, slide).alias("w"), key).agg(
         F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("w.start").alias("window_start"),

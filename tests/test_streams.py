@@ -123,3 +123,20 @@ def test_raw_log_text_stream(spark):
                                 f"{out}/ck2"))
     urls = spark.read.parquet(f"{out}/urls")
     assert urls.groupBy().sum("n").first()[0] == 3 * 4
+
+
+def test_watermarked_windows_append_closed_windows(spark, sf_small):
+    from cinder.functions.logs import parse_access_log
+    from cinder.operators.windows import sliding_counts
+    from cinder.sources.tables import ACCESS_LOG
+    from cinder.streaming.core import append_files, file_stream, run_to_end
+    src = _stage(sf_small, "access_log", 3)
+    out = tempfile.mkdtemp(prefix="cinder-wm-")
+    stream = file_stream(spark, src, ACCESS_LOG, "access_log-*.parquet", 1)
+    counts = sliding_counts(parse_access_log(stream), "ts", "endpoint", watermark="1 day")
+    run_to_end(append_files(counts, f"{out}/t", f"{out}/ck"))
+    got = spark.read.parquet(f"{out}/t")
+    batch = sliding_counts(logs.parsed_requests(spark, sf_small), "ts", "endpoint")
+    assert got.count() > 0
+    # every emitted (closed) window carries its final count
+    assert got.exceptAll(batch).count() == 0
