@@ -49,3 +49,10 @@ def test_fold_training_set_and_stamp(spark):
     folds = spark.createDataFrame([(1, 1), (2, 2), (3, 2)], "seq long, fold int")
     assert [r.seq for r in fold_training_set(folds, 2).collect()] == [1]
     assert stamp_arrival(folds).where(F.col("arrived_at").isNull()).count() == 0
+
+
+def test_command_line_runner(spark, sf_small, tmp_path):
+    from cinder.__main__ import main
+    out = str(tmp_path / "deg")
+    main(["heroes.hero_degrees", sf_small, "--out", out])
+    assert spark.read.parquet(out).count() > 0
