@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinder.operators import graph
@@ -121,3 +122,20 @@ SELECT (SELECT distance FROM t) AS distance,
                         AND dist.distance = (SELECT distance FROM t) - 1), 0) AS BIGINT)
          AS directions
 """)
+
+
+def least_connected_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hero whose degree equals the smallest degree among heroes with lines, with
+    name; ordered by id. Ties are all kept: the minimum is one aggregate, then a filter."""
+    degree = hero_degrees(spark, data_dir)
+    least = degree.agg(F.min("degree").alias("_least"))
+    lowest = degree.join(least, degree["degree"] == least["_least"]).select("hero_id", "degree")
+    return (attach(lowest, hero_names(spark, data_dir), "hero_id")
+            .select("hero_id", "name", "degree").orderBy("hero_id"))
+
+
+LEAST_CONNECTED_HEROES_SQL = f"""
+WITH g AS ({_DEGREES}), n AS ({_NAMES})
+SELECT g.hero_id, n.name, g.degree FROM g LEFT JOIN n USING (hero_id)
+WHERE g.degree = (SELECT min(degree) FROM g) ORDER BY g.hero_id
+"""

@@ -58,3 +58,8 @@ def test_bfs_law(spark, sf_small):
            .join(b, F.col("dst") == F.col("b.hero_id"))
            .where(F.col("b.distance") > F.col("a.distance") + 1))
     assert bad.count() == 0
+
+
+def test_least_connected(compare, spark):
+    got = compare(heroes.least_connected_heroes, heroes.LEAST_CONNECTED_HEROES_SQL, ordered=True)
+    assert len(got) >= 1 and got["degree"].nunique() == 1
