@@ -1,8 +1,8 @@
-"""Counts in sliding time windows, batch or streaming."""
+"""Counts in sliding time windows and gap-based sessions, batch or streaming."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinder.operators.ranking import top_k_per_group
@@ -33,3 +33,40 @@ def top_per_window(counts: DataFrame, key: str, k: int = 3) -> DataFrame:
     """(window_start, rank, key, n): the k largest counts per window, ties by key."""
     best = top_k_per_group(counts, ["window_start"], [F.col("n").desc(), F.col(key).asc()], k)
     return best.select("window_start", F.col("rank").cast("int").alias("rank"), key, "n")
+
+
+def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
+             bucket_seconds: int = 3600) -> DataFrame:
+    """Adds ``session`` (1, 2, ... per key in time order) to rows with a key and a time.
+
+    A key's first row starts a session, and so does any row more than ``gap_seconds``
+    after the key's previous row. Rows at the same instant share a session.
+
+    No window runs over a whole key, so a key holding a large share of the rows is not
+    sequenced in one task: rows are windowed per (key, time bucket of ``bucket_seconds``),
+    and what crosses bucket boundaries - the key's last time before the bucket and the
+    number of sessions started in earlier buckets - comes from windows over the small
+    per-(key, bucket) tables.
+    """
+    us = F.unix_micros(F.col(time_col))
+    rows = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+            .withColumn("_us", us)
+            .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000))))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (rows.groupBy(key, "_b").agg(F.max("_us").alias("_last"))
+             .withColumn("_prev_last", F.max("_last").over(earlier))
+             .select(key, "_b", "_prev_last"))
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
+    prev = F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_last"))
+    gap = F.lit(gap_seconds * 1_000_000)
+    flagged = (rows.join(carry, [key, "_b"])
+               .withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap), 1)
+                           .otherwise(0))
+               .withColumn("_within", F.sum("_start").over(
+                   in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    offsets = (flagged.groupBy(key, "_b").agg(F.sum("_start").alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .select(key, "_b", "_off"))
+    return (flagged.join(offsets, [key, "_b"])
+            .withColumn("session", (F.col("_off") + F.col("_within")).cast("int"))
+            .drop("_us", "_b", "_prev_last", "_start", "_within", "_off"))

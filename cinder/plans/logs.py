@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinder.functions.logs import PARSED_COLUMNS, parse_access_log as parse_lines
 from cinder.operators.relational import approx_distinct_by_key
-from cinder.operators.windows import sliding_counts, top_per_window
+from cinder.operators.windows import sessions, sliding_counts, top_per_window
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
 from cinder.sources.tables import read_table
@@ -94,3 +94,32 @@ def approx_distinct_hosts_per_endpoint(spark: SparkSession, data_dir: str,
     parsed = parsed_requests(spark, data_dir).where(F.col("endpoint").isNotNull())
     return approx_distinct_by_key(parsed.select("endpoint", "host"), "endpoint", "host",
                                   "est_hosts", rsd)
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def request_sessions(spark: SparkSession, data_dir: str,
+                     gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per client host, visits split at gaps of more than 30 minutes of log time: start,
+    end, requests and distinct endpoints of each session."""
+    parsed = parsed_requests(spark, data_dir).select("host", "ts", "endpoint")
+    tagged = sessions(parsed, "host", "ts", gap_seconds)
+    return tagged.groupBy("host", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("n_requests"),
+        F.countDistinct("endpoint").alias("n_endpoints"))
+
+
+REQUEST_SESSIONS_SQL = f"""
+WITH t AS (SELECT host, ts, endpoint FROM ({_PARSED}) WHERE host IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts) IS NULL
+                       OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY host ORDER BY ts))
+                          > {SESSION_GAP_SECONDS} * 1000000
+                     THEN 1 ELSE 0 END AS s FROM t),
+g AS (SELECT *, sum(s) OVER (PARTITION BY host ORDER BY ts
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT host, CAST(session AS INTEGER) AS session, min(ts) AS session_start,
+       max(ts) AS session_end, count(*) AS n_requests, count(DISTINCT endpoint) AS n_endpoints
+FROM g GROUP BY host, session
+"""

@@ -66,3 +66,30 @@ def test_approx_hosts_within_bound(spark, sf_small, duck):
     assert len(m) == len(got) == len(exact)
     bad = m[(m.est_hosts - m.n).abs() > 0.05 * m.n]
     assert bad.empty, bad.head(20).to_string()
+
+
+def test_sessions_small_case(spark):
+    from cinder.operators.windows import sessions
+    # made-up (host, minute) visits: gaps of 31 minutes split, exactly 30 do not
+    rows = [("a", 0), ("a", 10), ("a", 41), ("a", 71), ("a", 71), ("b", 5), ("b", 200),
+            ("a", 130), (None, 3)]
+    df = spark.createDataFrame(
+        [(h, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=m)) for h, m in rows],
+        "host string, ts timestamp")
+    got = sorted((r.host, r.ts.hour * 60 + r.ts.minute, r.session)
+                 for r in sessions(df, "host", "ts", 1800, 3600).collect())
+    assert got == [("a", 0, 1), ("a", 10, 1), ("a", 41, 2), ("a", 71, 2), ("a", 71, 2),
+                   ("a", 130, 3), ("b", 5, 1), ("b", 200, 2)]
+
+
+def test_sessions_bucket_size_does_not_matter(spark, sf_small):
+    from cinder.operators.windows import sessions
+    parsed = logs.parsed_requests(spark, sf_small).select("host", "ts")
+    a = sessions(parsed, "host", "ts", 1800, 3600)
+    b = sessions(parsed, "host", "ts", 1800, 60)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_request_sessions_match_sql(compare):
+    got = compare(logs.request_sessions, logs.REQUEST_SESSIONS_SQL)
+    assert len(got) > 0
