@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinder.operators.ranking import top_k_per_group
+from cinder.session import checkpoint_root
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
@@ -36,7 +37,7 @@ def top_per_window(counts: DataFrame, key: str, k: int = 3) -> DataFrame:
 
 
 def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
-             bucket_seconds: int = 3600) -> DataFrame:
+             bucket_seconds: int = 3600, materialize: bool = True) -> DataFrame:
     """Adds ``session`` (1, 2, ... per key in time order) to rows with a key and a time.
 
     A key's first row starts a session, and so does any row more than ``gap_seconds``
@@ -46,12 +47,16 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
     sequenced in one task: rows are windowed per (key, time bucket of ``bucket_seconds``),
     and what crosses bucket boundaries - the key's last time before the bucket and the
     number of sessions started in earlier buckets - comes from windows over the small
-    per-(key, bucket) tables.
+    per-(key, bucket) tables. With ``materialize`` the timed rows are checkpointed first,
+    so an expensive input feeds those several branches without being recomputed.
     """
     us = F.unix_micros(F.col(time_col))
     rows = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
             .withColumn("_us", us)
             .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000))))
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        rows = rows.checkpoint(eager=True)
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (rows.groupBy(key, "_b").agg(F.max("_us").alias("_last"))
              .withColumn("_prev_last", F.max("_last").over(earlier))
