@@ -120,3 +120,10 @@ def test_monthly_film_ratings(compare, spark):
         compare(films.monthly_film_ratings, films.MONTHLY_FILM_RATINGS_SQL, ordered=True)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_similar_films_same_genre(compare, spark, sf_small):
+    got = compare(similarity.similar_films_same_genre, similarity.SIMILAR_FILMS_SAME_GENRE_SQL,
+                  ordered=True, rtol=0)
+    assert got["rank"].tolist() == list(range(1, len(got) + 1))
+    assert got["score"].is_monotonic_decreasing
