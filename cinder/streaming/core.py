@@ -40,19 +40,26 @@ def line_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.text(folder).withColumnRenamed("value", name)
 
 
-def publish_complete(result: DataFrame, table_path: str, checkpoint: str,
+def publish_complete(result: DataFrame, table_path: str | None, checkpoint: str,
                      finish: Callable[[DataFrame], DataFrame] | None = None,
-                     available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run an aggregating stream in complete mode and overwrite ``table_path`` with the whole
-    result on every trigger (optionally passed through ``finish`` first)."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(table_path)
+                     available_now: bool = True, name: str | None = None,
+                     sink: str = "table") -> StreamingQuery:
+    """Run an aggregating stream in complete mode and emit the whole result on every
+    trigger (optionally passed through ``finish`` first).
 
+    ``sink="table"`` overwrites the Parquet table at ``table_path``; any other value names a
+    Spark sink such as ``"console"`` for interactive runs (``finish`` then does not apply).
+    """
     writer = (result.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+              .option("checkpointLocation", checkpoint))
+    if sink == "table":
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            out = finish(batch) if finish else batch
+            out.write.mode("overwrite").parquet(table_path)
+
+        writer = writer.foreachBatch(publish)
+    else:
+        writer = writer.format(sink)
     if name:
         writer = writer.queryName(name)
     if available_now:

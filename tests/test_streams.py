@@ -140,3 +140,15 @@ def test_watermarked_windows_append_closed_windows(spark, sf_small):
     assert got.count() > 0
     # every emitted (closed) window carries its final count
     assert got.exceptAll(batch).count() == 0
+
+
+def test_complete_mode_to_named_memory_sink(spark, sf_small):
+    from cinder.sources.tables import ACCESS_LOG
+    from cinder.streaming.core import file_stream, publish_complete, run_to_end
+    from cinder.streaming.jobs import status_counts
+    src = _stage(sf_small, "access_log", 2)
+    ck = tempfile.mkdtemp(prefix="cinder-mem-")
+    lines = file_stream(spark, src, ACCESS_LOG, "access_log-*.parquet", 1)
+    run_to_end(publish_complete(status_counts(lines), None, ck, name="status_live", sink="memory"))
+    total = spark.sql("SELECT sum(n) AS t FROM status_live").first().t
+    assert total == spark.read.parquet(f"{sf_small}/access_log.parquet").count()
