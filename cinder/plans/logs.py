@@ -34,7 +34,7 @@ def parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 # SQL statement of the parse: each field from its own pattern, NULL when absent.
-_PARSED = """
+PARSED_REQUESTS_SQL = """
 SELECT received_at, server,
   nullif(regexp_extract(line, '^([^ ]+) ', 1), '') AS host,
   try_strptime(nullif(regexp_extract(line,
@@ -53,7 +53,7 @@ SELECT received_at, server,
 FROM access_log
 """
 
-PARSE_ACCESS_LOG_SQL = _PARSED
+PARSE_ACCESS_LOG_SQL = PARSED_REQUESTS_SQL
 
 
 def endpoint_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def endpoint_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 _WINDOWED = f"""
 w AS (SELECT endpoint,
              to_timestamp(CAST(floor(epoch(ts) / 10) * 10 - 10 * k AS BIGINT)) AS window_start
-      FROM ({_PARSED}) CROSS JOIN (VALUES (0), (1), (2)) AS o(k) WHERE ts IS NOT NULL),
+      FROM ({PARSED_REQUESTS_SQL}) CROSS JOIN (VALUES (0), (1), (2)) AS o(k) WHERE ts IS NOT NULL),
 c AS (SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, endpoint,
              count(*) AS n FROM w GROUP BY window_start, endpoint)
 """
@@ -112,7 +112,7 @@ def request_sessions(spark: SparkSession, data_dir: str,
 
 
 REQUEST_SESSIONS_SQL = f"""
-WITH t AS (SELECT host, ts, endpoint FROM ({_PARSED}) WHERE host IS NOT NULL AND ts IS NOT NULL),
+WITH t AS (SELECT host, ts, endpoint FROM ({PARSED_REQUESTS_SQL}) WHERE host IS NOT NULL AND ts IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts) IS NULL
                        OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY host ORDER BY ts))
                           > {SESSION_GAP_SECONDS} * 1000000

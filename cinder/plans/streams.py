@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators.dimensions import film_titles
-from cinder.plans.logs import _PARSED, unparsed
+from cinder.plans.logs import PARSED_REQUESTS_SQL, unparsed
 from cinder.session import work_path
 from cinder.sources.tables import SCHEMAS, read_table
 from cinder.streaming import jobs
@@ -83,13 +83,13 @@ def stream_parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_appended(spark, f"{base}/requests")
 
 
-STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({_PARSED}) GROUP BY status"
+STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({PARSED_REQUESTS_SQL}) GROUP BY status"
 
 STREAM_TOP_URLS_SQL = f"""
 WITH w AS (SELECT endpoint,
                   to_timestamp(CAST(floor(epoch(received_at) / 10) * 10 - 10 * k AS BIGINT))
                     AS window_start
-           FROM ({_PARSED}) CROSS JOIN (VALUES (0), (1), (2)) AS o(k))
+           FROM ({PARSED_REQUESTS_SQL}) CROSS JOIN (VALUES (0), (1), (2)) AS o(k))
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, endpoint, count(*) AS n
 FROM w GROUP BY window_start, endpoint ORDER BY n DESC, window_start, endpoint
 """

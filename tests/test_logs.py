@@ -60,7 +60,7 @@ def test_windows_match_sql(compare):
 def test_approx_hosts_within_bound(spark, sf_small, duck):
     got = logs.approx_distinct_hosts_per_endpoint(spark, sf_small).toPandas()
     exact = duck.execute(
-        f"SELECT endpoint, count(DISTINCT host) AS n FROM ({logs._PARSED}) "
+        f"SELECT endpoint, count(DISTINCT host) AS n FROM ({logs.PARSED_REQUESTS_SQL}) "
         "WHERE endpoint IS NOT NULL GROUP BY endpoint").df()
     m = got.merge(exact, on="endpoint", how="outer")
     assert len(m) == len(got) == len(exact)

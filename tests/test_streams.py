@@ -36,7 +36,7 @@ def test_status_counts_equal_batch_after_restart(spark, sf_small, duck):
     os.rename(held + ".hold", held)
     got = streams.stream_status_counts(spark, src, out, glob="access_log-*.parquet",
                                        files_per_trigger=1).toPandas()
-    want = duck.execute(f"SELECT status, count(*) AS n FROM ({logs._PARSED}) GROUP BY status").df()
+    want = duck.execute(f"SELECT status, count(*) AS n FROM ({logs.PARSED_REQUESTS_SQL}) GROUP BY status").df()
     assert_frames_match(_sorted(got), _sorted(want))
 
 
@@ -47,7 +47,7 @@ def test_top_urls_equal_batch(spark, sf_small, duck):
     want = duck.execute(f"""
         WITH w AS (SELECT endpoint, to_timestamp(CAST(floor(epoch(received_at) / 10) * 10 - 10 * k
                                                   AS BIGINT)) AS window_start
-                   FROM ({logs._PARSED}) CROSS JOIN (VALUES (0), (1), (2)) AS o(k))
+                   FROM ({logs.PARSED_REQUESTS_SQL}) CROSS JOIN (VALUES (0), (1), (2)) AS o(k))
         SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, endpoint,
                count(*) AS n FROM w GROUP BY window_start, endpoint""").df()
     assert_frames_match(_sorted(got), _sorted(want))
