@@ -83,7 +83,8 @@ def stream_parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_appended(spark, f"{base}/requests")
 
 
-STREAM_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({PARSED_REQUESTS_SQL}) GROUP BY status"
+STREAM_STATUS_COUNTS_SQL = (
+    f"SELECT status, count(*) AS n FROM ({PARSED_REQUESTS_SQL}) GROUP BY status")
 
 STREAM_TOP_URLS_SQL = f"""
 WITH w AS (SELECT endpoint,
