@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinder.session import checkpoint_root
 
@@ -76,7 +75,7 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
     spark = edges.sparkSession
     checkpoint_root(spark)
     links = adjacency(edges)
-    start = spark.createDataFrame([(source,)], T.StructType([T.StructField("hero_id", T.LongType())]))
+    start = spark.createDataFrame([(source,)], "hero_id long")
     levels = [_frontier_df(start, 0)]
     sizes = [1]
     visited = levels[0].select("hero_id")

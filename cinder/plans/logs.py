@@ -112,7 +112,8 @@ def request_sessions(spark: SparkSession, data_dir: str,
 
 
 REQUEST_SESSIONS_SQL = f"""
-WITH t AS (SELECT host, ts, endpoint FROM ({PARSED_REQUESTS_SQL}) WHERE host IS NOT NULL AND ts IS NOT NULL),
+WITH t AS (SELECT host, ts, endpoint FROM ({PARSED_REQUESTS_SQL})
+           WHERE host IS NOT NULL AND ts IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts) IS NULL
                        OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY host ORDER BY ts))
                           > {SESSION_GAP_SECONDS} * 1000000

@@ -51,7 +51,8 @@ BOOK_TOKENS_SQL = """
 SELECT book_id, line_no, CAST(pos AS INTEGER) AS pos, word FROM (
   SELECT book_id, line_no, generate_subscripts(ws, 1) AS pos, unnest(ws) AS word
   FROM (SELECT book_id, line_no,
-               list_filter(regexp_split_to_array(lower(line), '[^\\p{L}\\p{N}_]+'), lambda x: x <> '')
+               list_filter(regexp_split_to_array(lower(line), '[^\\p{L}\\p{N}_]+'),
+                           lambda x: x <> '')
                  AS ws FROM book_lines))
 """
 
