@@ -24,6 +24,11 @@ def lookup(df: DataFrame, key: str, value: str, keys: DataFrame) -> DataFrame:
     return keys.join(one, key, "left")
 
 
+def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
+    """Rows whose ``col`` contains ``needle`` as a case-sensitive substring."""
+    return df.where(F.col(col).contains(needle))
+
+
 def histogram(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
     """Rows per distinct value (NULL is a value of its own), ordered by value, NULL first."""
     return (df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.math import tenths_to_celsius
+from cinder.operators.relational import filter_contains
 from cinder.session import work_path
 from cinder.sources.sinks import format_report, write_lines
 from cinder.sources.tables import read_table
 
 
 def _matching(readings: DataFrame, element: str) -> DataFrame:
-    return readings.where(F.col("element").contains(element) & F.col("value").isNotNull())
+    return filter_contains(readings, "element", element).where(F.col("value").isNotNull())
 
 
 def station_extreme(readings: DataFrame, element: str, how: str, name: str) -> DataFrame:
