@@ -56,8 +56,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/cinder/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_utc(spark: SparkSession) -> None:
-    """Timestamps in the tables are UTC instants; render and bucket them in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
