@@ -56,12 +56,6 @@ def decimal_total_by_key(df: DataFrame, key: str, amount: str, total_name: str =
             .agg(F.sum(dec).cast(f"decimal({precision},{scale})").alias(total_name)))
 
 
-def extreme_by_key(df: DataFrame, key: str, value: Column, how: str, name: str) -> DataFrame:
-    """min or max of ``value`` per ``key``."""
-    fn = {"min": F.min, "max": F.max}[how]
-    return df.groupBy(key).agg(fn(value).alias(name))
-
-
 def arg_max(df: DataFrame, value: str, key: str) -> DataFrame:
     """The single row with the largest ``value``; ties go to the largest ``key``.
 

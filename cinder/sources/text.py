@@ -63,13 +63,14 @@ def read_ratings(spark: SparkSession, path: str, dialect: str) -> DataFrame:
     Header lines and lines whose user field is not all digits are dropped.
     """
     if dialect == "space":
-        lines = spark.read.text(path)
-        parts = F.split(F.trim(F.col("value"), F.lit(" \t")), r"[ \t]+")
-        n = F.size(parts)
-        raw = lines.select(
-            F.get(parts, 0).alias("user"), F.get(parts, 1).alias("item"),
-            F.when(n >= 4, F.get(parts, 2)).alias("rating"),
-            F.when(n >= 4, F.get(parts, 3)).otherwise(F.get(parts, 2)).alias("epoch"))
+        lines = spark.read.text(path).select(
+            F.trim(F.col("value"), F.lit(" \t")).alias("value"))
+        fields = split_fields(lines, r"[ \t]+", ["user", "item", "f3", "f4"])
+        # three fields: the rating is the empty one
+        raw = fields.select(
+            "user", "item",
+            F.when(F.col("f4").isNotNull(), F.col("f3")).alias("rating"),
+            F.coalesce(F.col("f4"), F.col("f3")).alias("epoch"))
         return _typed_ratings(raw)
     sep = {"tab": "\t", "colons": "::", "comma": ","}[dialect]
     raw = spark.read.schema(_RAW_RATING).option("sep", sep).option("header", False).csv(path)

@@ -56,3 +56,9 @@ def test_command_line_runner(spark, sf_small, tmp_path):
     out = str(tmp_path / "deg")
     main(["heroes.hero_degrees", sf_small, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_with_features_vector(spark):
+    from cinder.sources.text import with_features
+    row = with_features(spark.createDataFrame([(1.0, 2.5)], "label double, x double")).first()
+    assert row.features.toArray().tolist() == [2.5]
