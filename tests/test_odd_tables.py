@@ -22,6 +22,11 @@ JOBS = [
     (heroes.most_popular_hero, heroes.MOST_POPULAR_HERO_SQL),
     (heroes.bfs_level_stats, heroes.BFS_LEVEL_STATS_SQL),
     (splits.holdout_per_user, splits.HOLDOUT_PER_USER_SQL),
+    (logs.request_sessions, logs.REQUEST_SESSIONS_SQL),
+    (films.genre_popularity, films.GENRE_POPULARITY_SQL),
+    (films.monthly_film_ratings, films.MONTHLY_FILM_RATINGS_SQL),
+    (similarity.similar_films_same_genre, similarity.SIMILAR_FILMS_SAME_GENRE_SQL),
+    (heroes.least_connected_heroes, heroes.LEAST_CONNECTED_HEROES_SQL),
 ]
 
 
