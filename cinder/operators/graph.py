@@ -56,7 +56,6 @@ class Traversal:
     """Result of a breadth-first search: one checkpointed frontier table per level."""
 
     levels: list[DataFrame]
-    sizes: list[int]
 
     def distances(self) -> DataFrame:
         """(hero_id, distance) for every reached vertex."""
@@ -77,7 +76,6 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
     links = adjacency(edges)
     start = spark.createDataFrame([(source,)], "hero_id long")
     levels = [_frontier_df(start, 0)]
-    sizes = [1]
     visited = levels[0].select("hero_id")
     frontier = levels[0]
     for depth in range(1, max_depth + 1):
@@ -85,14 +83,12 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
                    .select(F.col("dst").alias("hero_id")).distinct()
                    .join(visited, "hero_id", "left_anti"))
         nxt = _frontier_df(reached, depth).checkpoint(eager=True)
-        size = nxt.count()
-        if size == 0:
+        if nxt.isEmpty():
             break
         levels.append(nxt)
-        sizes.append(size)
         visited = visited.unionByName(nxt.select("hero_id"))
         frontier = nxt
-    return Traversal(levels, sizes)
+    return Traversal(levels)
 
 
 def degrees_of_separation(edges: DataFrame, source: int, target: int,
