@@ -48,3 +48,21 @@ def test_folds_contiguous_and_balanced(spark, n, k):
     assert sizes.max() - sizes.min() <= 1 and sizes.sum() == n
     assert set(got["f"]) <= set(range(1, k + 1))
     assert sizes.is_monotonic_decreasing
+
+
+def test_numbered_jobs_ignore_shuffle_partitions(spark, sf_small):
+    from cinder.plans import people, similarity, splits
+    jobs = [splits.kfold_splits, splits.holdout_per_user, people.spend_report,
+            similarity.similar_films_all]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            # collect under each setting so every plan really runs with it
+            results.append([sorted(map(tuple, job(spark, sf_small).collect()), key=repr)
+                            for job in jobs])
+        for a, b in zip(*results):
+            assert a == b
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
