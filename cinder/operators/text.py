@@ -23,8 +23,13 @@ def post_topics(posts: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS) -> Dat
 
 
 def hashtag_counts(posts: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
-    """(topic, hashtag, n): posts per topic counted by their first hashtag."""
-    tagged = post_topics(posts, topics).select(
-        "topic", first_hashtag(F.col("text")).alias("hashtag"))
-    return (tagged.where(F.col("hashtag").isNotNull())
-            .groupBy("topic", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+    """(topic, hashtag, n): posts per topic counted by their first hashtag.
+
+    The hashtag is extracted once per post, and posts without one are dropped, before the
+    post is repeated for each topic it mentions.
+    """
+    tagged = (posts.select(first_hashtag(F.col("text")).alias("hashtag"), "text")
+              .where(F.col("hashtag").isNotNull()))
+    per_topic = tagged.select(
+        "hashtag", F.explode(mentioned_topics(F.col("text"), topics)).alias("topic"))
+    return per_topic.groupBy("topic", "hashtag").agg(F.count(F.lit(1)).alias("n"))
