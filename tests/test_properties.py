@@ -66,3 +66,36 @@ def test_numbered_jobs_ignore_shuffle_partitions(spark, sf_small):
             assert a == b
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _as_micros(pdf):
+    out = pdf.copy()
+    for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            col = out[c]
+            col = col.dt.tz_convert("UTC") if col.dt.tz is not None else col.dt.tz_localize("UTC")
+            out[c] = (col - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+    return out
+
+
+def test_time_jobs_ignore_session_time_zone(spark, duck, sf_small):
+    from pyspark.sql import types as T
+
+    from cinder.plans import logs, splits
+    from helpers import assert_frames_match
+    cases = [(logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
+             (logs.endpoint_sliding_counts, logs.ENDPOINT_SLIDING_COUNTS_SQL),
+             (logs.request_sessions, logs.REQUEST_SESSIONS_SQL),
+             (splits.kfold_splits, splits.KFOLD_SPLITS_SQL)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for job, sql in cases:
+            df = job(spark, sf_small)
+            # compare instants, not their rendering in the session zone
+            stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+            got = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c)
+                              for c in df.columns]).toPandas()
+            assert_frames_match(got, _as_micros(duck.execute(sql).df()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
