@@ -117,9 +117,14 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RU
 
 
 def mirror_urls(pages: DataFrame) -> DataFrame:
-    """Canonical URLs of pages that serve the same html as a page with a smaller id."""
+    """Canonical URLs of pages that serve the same article as a page with a smaller id.
+
+    A page without an ``<article>`` counts with its whole html.
+    """
+    html = F.coalesce("html", F.lit(""))
+    article = F.regexp_extract(html, "(?s)<article>(.*)</article>", 1)
     keyed = pages.select("page_id", canonical_url(F.col("url")).alias("listed_url"),
-                         F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("content"))
+                         F.sha1(F.when(article != "", article).otherwise(html).cast("binary")).alias("content"))
     first = keyed.groupBy("content").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages")) \
         .where("pages > 1")
     return keyed.join(first, "content").where("page_id > first_page").select("listed_url")
