@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cinder.session import work_path
 
+BROADCAST_IDS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Store a table in the shared working folder and read it back, which cuts its lineage."""
@@ -15,6 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Mark a table of ids for broadcasting if it has at most ``limit`` rows; a larger one is shuffled."""
+    return F.broadcast(ids) if ids.count() <= limit else ids
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: columns id, component_id.
 

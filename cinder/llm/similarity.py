@@ -7,9 +7,8 @@ All such links are found, and no pair is formed inside a group of copies:
 2. Min-hashes bring similar classes together. Each is compared with the first of its bucket, and the
    links found join them into groups, which are cut into blocks of at most ``BLOCK_MEMBERS``.
 3. The matrix holds which shingles occur in which block. If two sets are 75 % alike, the rarest quarter of
-   either holds a shingle of the other, so those shingles suffice. From the first one that a document has
-   in common with a block follows a bound on its overlap with any member; only blocks of other groups
-   whose bound is high enough are opened.
+   either holds a shingle of the other, so those shingles suffice. The first one that two blocks have in
+   common bounds the overlap of their members; only blocks whose bound is high enough are opened.
 4. Pairs with opened members must pass a bound on their difference, read from short parity bitmaps. What
    is left is compared shingle by shingle.
 
@@ -24,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinder.llm.components import stored, connected_components
+from cinder.llm.components import connected_components, sized, stored
 from cinder.llm.decontamination import shingles
 from cinder.llm.tables import read_table
 from cinder.llm.textblock import mix, text_blocks
@@ -36,7 +35,7 @@ PERCENT = 75
 BLOCK_MEMBERS = 64
 MIN_HASHES = 8
 FREQUENT_SHINGLES = 1 << 18
-SEEN_IN_TASK = 3
+SEEN_TOGETHER = 3
 
 _SALTS = mix(np.arange(7, 7 + MIN_HASHES, dtype=np.uint64)) | np.uint64(1)
 SET_TYPE = ("n_shingles long, set_low long, set_high long, min_hashes array<long>, "
@@ -55,16 +54,15 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def frequent_shingles(docs: DataFrame, limit: int = FREQUENT_SHINGLES) -> np.ndarray:
     """Up to ``limit`` shingles found in the most documents, the most frequent last.
 
-    Tasks report what occurs in several of their own documents, so a rare shingle costs nothing.
+    Each batch of documents reports what several of them share, so a rare shingle costs nothing.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once = [np.empty(0, np.uint64)]
         for batch in batches:
-            once.extend(shingle_sets(batch.column(0)))
-        keys, counts = np.unique(np.concatenate(once), return_counts=True)
-        often = counts >= SEEN_IN_TASK
-        yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])],
-                                         ["shingle", "documents"])
+            members = np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column(0))])
+            keys, counts = np.unique(members, return_counts=True)
+            often = counts >= SEEN_TOGETHER
+            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])],
+                                             ["shingle", "documents"])
 
     top = (docs.select("text").mapInArrow(count, "shingle long, documents long")
            .groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -155,10 +153,61 @@ def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Dat
                .where(may_link("parity_a", "parity_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
                .select("a", "b"))
     bounded = stored(bounded, "similar-candidates")
-    return (bounded.join(sided(docs, "a", "text"), "a").join(sided(docs, "b", "text"), "b")
+    named = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(docs.join(sized(named), "doc_id", "left_semi"), "similar-texts")
+    return (bounded.join(sided(texts, "a", "text"), "a").join(sided(texts, "b", "text"), "b")
             .where(link("text_a", "text_b")).select("a", "b"))
 
 
+def group_blocks(groups: DataFrame) -> DataFrame:
+    """The block of each linked class within its group: doc_id, group_id, block_id."""
+    sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
+    cut = groups.join(sizes, "component_id").withColumn(
+        "cut", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_MEMBERS)))
+    names = cut.groupBy("component_id", "cut").agg(F.min("id").alias("block_id"))
+    return cut.join(names, ["component_id", "cut"]).select(
+        F.col("id").alias("doc_id"), F.col("component_id").alias("group_id"), "block_id")
+
+
+def shingle_matrix(alone: DataFrame, linked: DataFrame) -> DataFrame:
+    """The rare shingles of each block that another group has too: shingle, group_id, block_id, bound.
+
+    ``bound`` is the most shingles that a member holding this one as its first can share with anyone.
+    Linked members of a block are combined first, so copies add no rows.
+    """
+    columns = ["shingle", "group_id", "block_id"]
+
+    def rows(members: DataFrame) -> DataFrame:
+        return members.select("group_id", "block_id", "n_shingles", F.posexplode("rare").alias("place", "shingle")) \
+            .select(*columns, (F.col("n_shingles") - F.col("place")).alias("bound"))
+
+    matrix = rows(alone).unionAll(rows(linked).groupBy(*columns).agg(F.max("bound").alias("bound")))
+    same = Window.partitionBy("shingle")
+    return stored(matrix.withColumn("low", F.min("group_id").over(same))
+                  .withColumn("high", F.max("group_id").over(same))
+                  .where("low < high").select(*columns, "bound"), "shingle-matrix")
+
+
+def opened_members(matrix: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes from blocks of different groups that may share enough shingles."""
+    def sizes_fit(small: str, large: str) -> str:
+        return f"100 * {large} >= {PERCENT} * {small}"
+
+    sizes = members.groupBy("block_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    left, right = ([F.col(c).alias(f"{c}_{side}") for c in ("group_id", "block_id", "bound")] for side in "ab")
+    met = (matrix.select("shingle", *left).join(matrix.select("shingle", *right), "shingle")
+           .where("group_id_a < group_id_b").groupBy("block_id_a", "block_id_b")
+           .agg(F.max(F.least("bound_a", "bound_b")).alias("bound")))
+    for side in "ab":
+        met = met.join(sizes.select(*[F.col(c).alias(f"{c}_{side}") for c in sizes.columns]), f"block_id_{side}")
+    opened = met.where(sizes_fit("least_a", "most_b")).where(sizes_fit("least_b", "most_a")).where(
+        f"(100 + {PERCENT}) * bound >= {PERCENT} * (least_a + least_b)").select("block_id_a", "block_id_b")
+    for side in "ab":
+        opened = opened.join(members.select(F.col("block_id").alias(f"block_id_{side}"), F.col("doc_id").alias(side),
+                                            F.col("n_shingles").alias(f"size_{side}")), f"block_id_{side}")
+    return opened.where(sizes_fit("size_a", "size_b")).where(sizes_fit("size_b", "size_a")).select("a", "b")
+
+
 def similar_components(docs: DataFrame) -> DataFrame:
     """Per document: n_shingles, and the smallest doc_id it is linked with over any number of links."""
     docs = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"))
@@ -166,7 +215,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
                    .select("doc_id", "s.*"), "shingle-sets")
     key = ["n_shingles", "set_low", "set_high"]
     firsts = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
-    classes = sets.join(firsts.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    copies = stored(sets.join(firsts, key).where("doc_id <> class_id").select("doc_id"), "equal-sets")
+    classes = sets.where("n_shingles > 0").join(sized(copies), "doc_id", "left_anti")
 
     buckets = classes.select("doc_id", F.posexplode("min_hashes").alias("turn", "low"))
     leaders = buckets.groupBy("turn", "low").agg(F.min("doc_id").alias("b"), F.count("*").alias("members")) \
@@ -177,31 +227,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     links = stored(verified_links(near, classes, docs), "similar-links")
     groups = stored(connected_components(links), "similar-groups")
 
-    grouped = classes.select("doc_id", "n_shingles", "rare").join(
-        groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    members = grouped.groupBy("component_id").agg(F.count("*").alias("members"))
-    blocks = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK_MEMBERS))
-    grouped = (grouped.join(members, "component_id", "left")
-               .select("doc_id", "n_shingles", "rare", F.coalesce("component_id", "doc_id").alias("group_id"),
-                       F.when(F.col("component_id").isNull(), 0).otherwise(blocks).alias("block")))
-    tokens = grouped.select("doc_id", "n_shingles", "group_id", "block", F.posexplode("rare").alias("place", "shingle"))
-    matrix = (tokens.groupBy("shingle", "group_id", "block")
-              .agg(F.min("n_shingles").alias("least_size"), F.max("n_shingles").alias("most_size")))
-    shared = (matrix.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-              .where("low < high").select("shingle"))
-    matrix = stored(matrix.join(shared, "shingle", "left_semi"), "shingle-matrix")
-    queries = tokens.join(matrix.select("shingle").distinct(), "shingle", "left_semi")
-    bound = F.col("n_shingles") - F.col("place")
-    needed = F.greatest(PERCENT * F.col("n_shingles"),
-                        PERCENT * (F.col("n_shingles") + F.col("least_size")) * 100 / (100 + PERCENT))
-    opened = (queries.withColumnRenamed("group_id", "own_group").drop("block").join(matrix, "shingle")
-              .where("own_group < group_id")
-              .where(f"100 * most_size >= {PERCENT} * n_shingles and 100 * n_shingles >= {PERCENT} * least_size")
-              .where(100 * bound >= needed).select("doc_id", "n_shingles", "group_id", "block").distinct())
-    insides = grouped.select("group_id", "block", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size"))
-    pairs = (opened.join(insides, ["group_id", "block"])
-             .where(f"100 * least(size, n_shingles) >= {PERCENT} * greatest(size, n_shingles)")
-             .select(F.col("doc_id").alias("a"), "b"))
+    linked = stored(group_blocks(groups), "similar-blocks")
+    others = linked.select("doc_id").unionAll(copies)
+    members = sets.select("doc_id", "n_shingles", "rare").where("n_shingles > 0")
+    alone = members.join(sized(others), "doc_id", "left_anti").withColumns(
+        {"group_id": F.col("doc_id"), "block_id": F.col("doc_id")})
+    placed = members.join(sized(linked), "doc_id")
+    pairs = opened_members(shingle_matrix(alone, placed), alone.unionByName(placed).drop("rare"))
     more = stored(verified_links(pairs, classes, docs), "similar-links")
 
     joined = connected_components(links.unionAll(more)).withColumnRenamed("id", "class_id")

@@ -5,7 +5,7 @@ probability from its words and word beginnings, and a document is toxic unless e
 clean: score = 1 - product(1 - p(sentence)), a noisy-or. The weights are fitted through that formula,
 so blame settles on the sentences that explain the labels, and ``offending_sentences`` can list them.
 
-The fit uses at most ``FIT_DOCUMENTS`` labelled documents of each class. Evidence is kept by its exact
+The fit uses at most ``FIT_DOCUMENTS`` labelled documents of either class. Evidence is kept by its exact
 64-bit fingerprint, so a rare harmless word never shares a weight with an offensive one.
 Null and empty texts hold no sentence and score 0; without labels every text scores near 0.
 """
@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.tables import read_table
-from cinder.llm.textblock import TextBlock, text_blocks
+from cinder.llm.textblock import TextBlock, first_in_text, text_blocks
 
-FIT_DOCUMENTS = 2500
+FIT_DOCUMENTS = (3000, 1500)  # clean, toxic
 HELD_OUT_FOLDS = 5
 STEM_BYTES = (4, 5, 6)
-MIN_DOCUMENTS = 3
-MIN_LIFT = 3.0
+MIN_DOCUMENTS = 5
+MIN_LIFT = 10.0
 _FILTER_MASK = np.uint64((1 << 20) - 1)
 
 _ENDS_SENTENCE = np.zeros(256, bool)
@@ -96,10 +96,9 @@ def fit_sentences(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: fl
     for block in blocks:
         is_toxic = toxic[block.first_row:block.first_row + block.size]
         for hashes in evidence(block):
+            first, _ = first_in_text(block.text_of_word, hashes)
             for label in (True, False):
-                chosen = is_toxic[block.text_of_word] == label
-                pairs = np.unique(np.stack([block.text_of_word[chosen].astype(np.uint64), hashes[chosen]]), axis=1)
-                seen[label].append(pairs[1])
+                seen[label].append(hashes[first & (is_toxic[block.text_of_word] == label)])
     keys, counts = np.unique(np.concatenate(seen[True]), return_counts=True)
     keys, counts = keys[counts >= MIN_DOCUMENTS], counts[counts >= MIN_DOCUMENTS]
     other, other_counts = np.unique(np.concatenate(seen[False]), return_counts=True)
@@ -143,7 +142,7 @@ def held_out(doc_id: Column | str) -> Column:
         % HELD_OUT_FOLDS == 0
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = FIT_DOCUMENTS) -> SentenceModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: tuple[int, int] = FIT_DOCUMENTS) -> SentenceModel:
     """Fit on an id-hashed sample of labelled documents outside the held-out fold.
 
     Null labels and labels of missing documents are ignored; of repeated ones the highest counts.
@@ -153,7 +152,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = FIT_
     sample = None
     for label in (0, 1):
         part = (usable.where(F.col("is_toxic") == label)
-                .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_per_class))
+                .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_documents[label]))
         sample = part if sample is None else sample.unionAll(part)
     rows = (docs.select(F.col("doc_id").alias("labelled_id"), F.col("text").alias("labelled_text"))
             .join(F.broadcast(sample), "labelled_id").select("labelled_text", "is_toxic").toArrow())
