@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinder.llm.components import sized, stored
 from cinder.llm.decontamination import item_indexes, item_matches
 from cinder.llm.encoding import tokenizer_path
 from cinder.llm.packing import pack_documents
@@ -29,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each component of similar documents."""
-    firsts = similar_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    others = stored(similar_components(docs).where("doc_id <> component_id").select("doc_id"), "similar-others")
+    return docs.join(sized(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
