@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -43,12 +44,12 @@ class TextEncoder:
             pieces = self.pieces.findall(text or "")
             new = list(set(pieces).difference(self.known))
             if new:
-                if len(self.known) + len(new) > REMEMBERED_PIECES:
-                    self.known.clear()
-                    new = list(set(pieces))
                 encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+                self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
             ids.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)) + end, "<u4"))
+            if len(self.known) > REMEMBERED_PIECES:  # frequent pieces came early and stay
+                for piece in new:
+                    del self.known[piece]
         return ids
 
 

@@ -4,8 +4,9 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
 All such links are found, and no pair is formed inside a group of copies:
 
 1. Documents with equal sets are one class; its smallest doc_id stands for all.
-2. Min-hashes bring similar classes together. Each is compared with the first of its bucket, and the
-   links found join them into groups, which are cut into blocks of at most ``BLOCK_MEMBERS``.
+2. Min-hashes bring similar classes together. Each is compared with the one of its bucket that meets most
+   others, usually the original of the copies. The links found join them into groups, which are cut into
+   blocks of about ``BLOCK_MEMBERS``.
 3. The matrix holds which shingles occur in which block. If two sets are 75 % alike, the rarest quarter of
    either holds a shingle of the other, so those shingles suffice. The first one that two blocks have in
    common bounds the overlap of their members; only blocks whose bound is high enough are opened.
@@ -219,8 +220,12 @@ def similar_components(docs: DataFrame) -> DataFrame:
     classes = sets.where("n_shingles > 0").join(sized(copies), "doc_id", "left_anti")
 
     buckets = classes.select("doc_id", F.posexplode("min_hashes").alias("turn", "low"))
-    leaders = buckets.groupBy("turn", "low").agg(F.min("doc_id").alias("b"), F.count("*").alias("members")) \
-        .where("members > 1")
+    shared = buckets.join(buckets.groupBy("turn", "low").agg(F.count("*").alias("members")).where("members > 1"),
+                          ["turn", "low"])
+    central = shared.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    leaders = (shared.join(central, "doc_id").groupBy("turn", "low")
+               .agg(F.max(F.struct("met", (-F.col("doc_id")).alias("doc"))).alias("first"))
+               .select("turn", "low", (-F.col("first.doc")).alias("b")))
     near = (buckets.join(leaders, ["turn", "low"]).where("doc_id <> b")
             .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("equal"))
             .where(f"equal >= {MIN_HASHES // 2}").select("a", "b"))
