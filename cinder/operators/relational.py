@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinder.session import checkpoint_root
-
 
 def run_sql(spark, query: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Register each DataFrame as a temporary view under its name and run ``query``."""
@@ -66,37 +64,12 @@ def arg_max(df: DataFrame, value: str, key: str) -> DataFrame:
 
 
 def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str,
-                           rsd: float = 0.01, exact_below: int = 200,
-                           materialize: bool = True) -> DataFrame:
-    """Distinct non-null ``value`` count per ``key`` within a few percent.
-
-    A HyperLogLog++ sketch (relative standard error ``rsd``) has a fixed-size buffer per
-    key, which is wasteful for the many keys with few rows, and one register collision is
-    already a large relative error for a handful of values. So:
-
-    * keys with fewer than ``exact_below`` rows are counted exactly from their distinct
-      (key, value) pairs, deduplicated map-side before the shuffle;
-    * only keys with more rows get a sketch (sketches merge by register maxima, so the
-      estimate ignores row order and partitioning); a sketch under ``exact_below`` is
-      replaced by the exact count as well.
-
-    With ``materialize`` the (key, value) projection is checkpointed first, so an
-    expensive input (such as parsed log lines) is computed once for the three branches;
-    for a plain columnar scan, re-reading two columns is cheaper than writing them.
+                           precision: int = 14) -> DataFrame:
+    """Estimated number of distinct non-null ``value`` per ``key``; 0 for a key with only nulls.
+
+    One HyperLogLog sketch per key, with 2**``precision`` registers (0.8 % standard error at 14). A
+    sketch of few values keeps them in a short list and is exact, and sketches merge before the shuffle,
+    so neither rare nor very frequent keys need a path of their own.
     """
-    pairs = df.select(key, value)
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        pairs = pairs.checkpoint(eager=True)
-    present = pairs.where(F.col(value).isNotNull())
-    rows = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    big = rows.where(F.col("_rows") >= exact_below).select(key)
-    sketch = (present.join(big, key, "left_semi")
-              .groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")))
-    exact_keys = (rows.where(F.col("_rows") < exact_below).select(key)
-                  .unionByName(sketch.where(F.col("_est") < exact_below).select(key)))
-    exact = (present.join(exact_keys, key, "left_semi").distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    return (rows.select(key).join(sketch, key, "left").join(exact, key, "left")
-            .select(key, F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0))
-                    .cast("bigint").alias(name)))
+    sketch = F.hll_sketch_agg(F.col(value), F.lit(precision))
+    return df.groupBy(key).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name))

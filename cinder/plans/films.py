@@ -14,7 +14,7 @@ from cinder.operators.relational import approx_distinct_by_key, histogram
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
 from cinder.sources.tables import RATINGS, read_table
-from cinder.streaming.core import file_stream, run_to_end
+from cinder.streaming.core import run_to_end, table_stream
 
 TOP_K = 10
 HISTORY_USER = 1
@@ -127,12 +127,10 @@ FROM c LEFT JOIN t USING (item_id) GROUP BY c.item_id ORDER BY c.item_id
 """
 
 
-def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str,
-                                    rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raters per film (all rows), estimated within a few percent."""
     ratings = read_table(spark, data_dir, "ratings").select("item_id", "user_id")
-    return approx_distinct_by_key(ratings, "item_id", "user_id", "est_users", rsd,
-                                  materialize=False)
+    return approx_distinct_by_key(ratings, "item_id", "user_id", "est_users")
 
 
 def ascii_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +192,7 @@ def current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     base = out_dir or work_path(spark, "current_ratings")
     store = f"{base}/store"
-    source = file_stream(spark, data_dir, RATINGS,
-                         glob if glob is not None else "ratings.parquet", files_per_trigger)
+    source = table_stream(spark, data_dir, "ratings", RATINGS, glob, files_per_trigger)
     query = (source.writeStream.option("checkpointLocation", f"{base}/checkpoint")
              .foreachBatch(lambda batch, _id: merge_batch(batch, store))
              .trigger(availableNow=True).start())

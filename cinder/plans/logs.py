@@ -88,12 +88,10 @@ SELECT * FROM r WHERE rank <= {TOP_K}
 """
 
 
-def approx_distinct_hosts_per_endpoint(spark: SparkSession, data_dir: str,
-                                       rsd: float = 0.01) -> DataFrame:
+def approx_distinct_hosts_per_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client hosts per endpoint, estimated within a few percent."""
     parsed = parsed_requests(spark, data_dir).where(F.col("endpoint").isNotNull())
-    return approx_distinct_by_key(parsed.select("endpoint", "host"), "endpoint", "host",
-                                  "est_hosts", rsd)
+    return approx_distinct_by_key(parsed.select("endpoint", "host"), "endpoint", "host", "est_hosts")
 
 
 SESSION_GAP_SECONDS = 1800

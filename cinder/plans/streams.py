@@ -16,14 +16,13 @@ from cinder.plans.logs import PARSED_REQUESTS_SQL, unparsed
 from cinder.session import work_path
 from cinder.sources.tables import SCHEMAS, read_table
 from cinder.streaming import jobs
-from cinder.streaming.core import (append_split, file_stream, publish_complete, read_appended,
-                                   run_to_end)
+from cinder.streaming.core import (append_split, publish_complete, read_appended, run_to_end,
+                                   table_stream)
 
 
 def _source(spark: SparkSession, folder: str, table: str, glob: str | None,
             files_per_trigger: int | None) -> DataFrame:
-    return file_stream(spark, folder, SCHEMAS[table],
-                       glob if glob is not None else f"{table}.parquet", files_per_trigger)
+    return table_stream(spark, folder, table, SCHEMAS[table], glob, files_per_trigger)
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -80,7 +79,7 @@ def stream_parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | N
     outputs = {f"{base}/requests": lambda batch: batch,
                f"{base}/quarantine": unparsed}
     run_to_end(append_split(parsed, outputs, f"{base}/checkpoint"))
-    return read_appended(spark, f"{base}/requests")
+    return read_appended(spark, f"{base}/requests", parsed.schema)
 
 
 STREAM_STATUS_COUNTS_SQL = (

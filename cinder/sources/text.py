@@ -24,11 +24,6 @@ _RAW_RATING = T.StructType([T.StructField(n, T.StringType()) for n in
 _DIGITS = r"^[0-9]+$"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, column ``value``."""
-    return spark.read.text(path)
-
-
 def drop_non_numeric(df: DataFrame, col: str) -> DataFrame:
     """Keep rows whose ``col`` is all digits (drops header and damaged lines)."""
     return df.where(F.col(col).rlike(_DIGITS))
@@ -98,8 +93,10 @@ def read_catalog(spark: SparkSession, path: str, dialect: str,
               .option("nullValue", _NO_NULL_MARKER).csv(path))
         return drop_non_numeric(df, "movieId").select(
             F.col("movieId").cast("bigint").alias("item_id"), "title")
-    pattern = {"pipe": r"^([0-9]+)\|([^|]*)\|", "colons": r"^([0-9]+)::(.*)::"}[dialect]
-    lines = spark.read.option("encoding", encoding).text(path)
+    pattern = {"pipe": r"^([0-9]+)\|([^|]*)\|", "colons": r"(?s)^([0-9]+)::(.*)::"}[dialect]
+    lines = spark.read.text(path)
+    if encoding.upper() != "UTF-8":  # the text source keeps a line's bytes as they are
+        lines = lines.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"))
     kept = lines.where(F.col("value").rlike(pattern))
     return kept.select(F.regexp_extract("value", pattern, 1).cast("bigint").alias("item_id"),
                        F.regexp_extract("value", pattern, 2).alias("title"))
@@ -155,12 +152,26 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
                    mode: str = "FAILFAST", header: bool = False) -> DataFrame:
     """Delimited text with a declared schema (no inference).
 
-    ``FAILFAST`` makes a malformed value fail the read with an error naming the file;
-    ``PERMISSIVE`` turns it into NULLs. Quotes are doubled inside quoted fields; spaces
-    around values are kept.
+    ``FAILFAST`` makes a malformed value fail the read with an error naming the file, also
+    when its column is not selected; ``PERMISSIVE`` turns it into NULLs. Quotes are doubled
+    inside quoted fields; spaces around values are kept.
     """
-    return (spark.read.schema(schema).option("sep", sep).option("header", header)
-            .option("mode", mode).option("quote", '"').option("escape", '"').csv(path))
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    reader = (spark.read.option("sep", sep).option("header", header).option("mode", mode)
+              .option("quote", '"').option("escape", '"'))
+    if mode != "FAILFAST":
+        return reader.schema(schema).csv(path)
+    # Spark parses only selected columns, so the check is a filter over all typed ones
+    typed = [f for f in schema if not isinstance(f.dataType, T.StringType)]
+    bad = F.lit(False)
+    for field in typed:
+        value = F.col(field.name)
+        bad = bad | (value.isNotNull() & (value.try_cast(field.dataType).isNull()
+                                          | (value != F.trim(value))))
+    message = F.concat(F.lit("malformed value in "), F.col("_metadata.file_path"))
+    return (reader.schema(text).csv(path)
+            .where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+            .select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema]))
 
 
 def read_people(spark: SparkSession, path: str) -> DataFrame:

@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+FILES_PER_TRIGGER = 1000
+
+
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
+                files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files of ``folder`` (optionally only names matching ``glob``)."""
     reader = spark.readStream.schema(schema)
     if glob:
@@ -114,9 +117,21 @@ def append_split(rows: DataFrame, outputs: dict[str, Callable[[DataFrame], DataF
     return writer.start()
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by :func:`append_split`, without its batch partition column."""
-    return spark.read.parquet(path).drop("batch_id")
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
+                 glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table's Parquet data, whether it is stored as one file or as a folder of files.
+
+    With ``glob`` the files of ``data_dir`` with matching names are streamed instead. Each micro-batch
+    takes at most ``files_per_trigger`` files (``FILES_PER_TRIGGER`` if none is given).
+    """
+    # the braces make Spark look the path up as a pattern, which a file satisfies as well as a folder
+    folder = data_dir if glob else f"{data_dir.rstrip('/')}/{table}.{{parquet}}"
+    return file_stream(spark, folder, schema, glob, files_per_trigger or FILES_PER_TRIGGER)
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of rows with ``schema`` written by :func:`append_split`; it may be empty."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
