@@ -2,14 +2,15 @@
 
 A byte goes when some string of ``LENGTH`` bytes that covers it also starts elsewhere, in the same text or
 another. Looking up every start would move each text a hundred times over, so starts are looked up in
-two steps:
+steps:
 
 1. Every window of ``LENGTH`` bytes is represented by its anchor, the 40-byte string in it with the smallest
    fingerprint. Equal windows have equal anchors at equal places, and neighbouring windows share theirs.
    Texts list each anchor with the whole stretch of windows that it represents.
 2. An anchor found once means that none of its windows is repeated, and a stretch found again that all are.
-   Only where an anchor occurs in different stretches, as at the edges of a copied passage, the windows
-   are listed one by one; a stretch that has copies is listed for all of them by the first.
+   Only an anchor that occurs in different stretches, as at the edges of a copied passage, leaves them open.
+   They are cut into cells of ``CELL`` windows, whose common bytes serve as anchor in the same way, and only the
+   windows of cells that stay open are listed one by one. Copies of a stretch or cell leave that to the first.
 
 Anchors are kept in a family of sorted suffix tables of geometric sizes: each new batch of texts becomes a
 sorted table, two tables of one size merge into one of the next size, and matches are found by scanning the
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -36,6 +38,7 @@ from cinder.session import work_path
 
 LENGTH = 200
 ANCHOR = 40
+CELL = 16
 BATCHES = 3
 
 RESULT_TYPE = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -59,40 +62,67 @@ def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.where(left <= right, behind_at[:count], ahead_at[width - 1:width - 1 + count])
 
 
+@dataclass
 class Stretches:
-    """The windows of a block's texts, grouped into stretches that share an anchor."""
-
-    def __init__(self, block: TextBlock, length: int = LENGTH):
-        self.block, self.length = block, length
-        sizes = np.diff(block.offsets)
-        starts = np.arange(len(block.data) - length + 1) if len(block.data) >= length else np.empty(0, np.int64)
-        if len(starts):
-            grams = np.arange(len(block.data) - ANCHOR + 1)
-            prints = block.span_hashes(grams, grams + ANCHOR)
-            anchors = first_smallest(prints, length - ANCHOR + 1)
-            inside = np.repeat(np.arange(block.size), sizes)
-            valid = inside[starts] == inside[starts + length - 1]
-            fresh = np.ones(len(starts), bool)
-            fresh[1:] = (anchors[1:] != anchors[:-1]) | (valid[1:] != valid[:-1]) | (
-                inside[starts[1:]] != inside[starts[:-1]])
-            first = np.flatnonzero(fresh)
-            last = np.append(first[1:], len(starts))
-            kept = valid[first]
-            self.first, self.last = first[kept], last[kept]
-            self.text = inside[self.first]
-            self.anchor = prints[anchors[self.first]]
-            self.whole = mix(block.span_hashes(self.first, self.last - 1 + length) + np.uint64(1))
-        else:
-            self.first = self.last = self.text = np.empty(0, np.int64)
-            self.anchor = self.whole = np.empty(0, np.uint64)
-
-    def listed_windows(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and texts of the windows to look up one by one: those of the ``asked`` stretches."""
+    """Runs of windows of a block: starts ``first`` to ``last`` - 1 in text ``text``.
+
+    ``anchor`` is the fingerprint of bytes that all windows of the run hold, at a place fixed by ``origin``, and
+    ``whole`` that of everything the run covers.
+    """
+
+    block: TextBlock
+    first: np.ndarray
+    last: np.ndarray
+    text: np.ndarray
+    origin: np.ndarray
+    anchor: np.ndarray
+    whole: np.ndarray
+
+    @classmethod
+    def of(cls, block: TextBlock) -> Stretches:
+        """All windows of a block's texts, those with the same anchor together."""
+        count = len(block.data) - LENGTH + 1
+        if count <= 0:
+            none, keys = np.empty(0, np.int64), np.empty(0, np.uint64)
+            return cls(block, none, none, none, none, keys, keys)
+        starts, grams = np.arange(count), np.arange(len(block.data) - ANCHOR + 1)
+        prints = block.span_hashes(grams, grams + ANCHOR)
+        anchors = first_smallest(prints, LENGTH - ANCHOR + 1)
+        inside = np.repeat(np.arange(block.size), np.diff(block.offsets))
+        valid = inside[starts] == inside[starts + LENGTH - 1]
+        first, last = _runs(anchors, valid, inside[starts])
+        first, last = first[valid[first]], last[valid[first]]
+        return cls(block, first, last, inside[first], anchors[first], prints[anchors[first]],
+                   mix(block.span_hashes(first, last - 1 + LENGTH) + np.uint64(1)))
+
+    def windows(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window of the ``asked`` stretches: its start and its stretch."""
         chosen = np.flatnonzero(asked)
         counts = self.last[chosen] - self.first[chosen]
         stretch = np.repeat(chosen, counts)
-        starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + self.first[stretch]
-        return starts, self.text[stretch]
+        return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + self.first[stretch], stretch
+
+    def cells(self, asked: np.ndarray) -> Stretches:
+        """The ``asked`` stretches cut into cells, at equal distances from their anchors."""
+        starts, stretch = self.windows(asked)
+        row = (starts - self.origin[stretch]) // CELL
+        at, end = _runs(stretch, row)
+        first, last, origin = starts[at], starts[end - 1] + 1, self.origin[stretch[at]] + row[at] * CELL
+        return Stretches(self.block, first, last, self.text[stretch[at]], origin,
+                         self.block.span_hashes(origin + CELL - 1, origin + LENGTH),
+                         mix(self.block.span_hashes(first, last - 1 + LENGTH) + np.uint64(2)))
+
+    def among(self, keys: pa.Array) -> np.ndarray:
+        """Which stretches are in their text's list of a column of key lists."""
+        return _among(_owned(self.text, self.whole), _known(keys, self.block))
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the runs in which all columns stay equal."""
+    fresh = np.ones(len(columns[0]), bool)
+    fresh[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(fresh)
+    return first, np.append(first[1:], len(fresh))[:len(first)]
 
 
 def _owned(texts: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -121,34 +151,39 @@ def _lists(rows: int, parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...
 
 def list_stretches(texts: pa.Array) -> pa.Array:
     """Per text, the fingerprints of its anchors, each with that of its stretch."""
-    found = [(Stretches(block), block.first_row) for block in text_blocks(texts)]
-    return _lists(len(texts), [(x.text + row, x.anchor, x.whole) for x, row in found], ("anchor", "stretch"))
+    found = map(Stretches.of, text_blocks(texts))
+    return _lists(len(texts), [(x.text + x.block.first_row, x.anchor, x.whole) for x in found], ("anchor", "stretch"))
+
 
+def list_cells(texts: pa.Array, asked: pa.Array) -> pa.Array:
+    """The same for the cells of the ``asked`` stretches."""
+    found = [x.cells(x.among(asked)) for x in map(Stretches.of, text_blocks(texts))]
+    return _lists(len(texts), [(x.text + x.block.first_row, x.anchor, x.whole) for x in found], ("anchor", "stretch"))
 
-def list_windows(texts: pa.Array, asked: pa.Array) -> pa.Array:
-    """Per text, the fingerprints of the windows in its ``asked`` stretches."""
+
+def list_windows(texts: pa.Array, asked: pa.Array, asked_cells: pa.Array) -> pa.Array:
+    """Per text, the fingerprints of the windows in its ``asked_cells``."""
     parts = []
-    for block in text_blocks(texts):
-        found = Stretches(block)
-        own = _owned(found.text, found.whole)
-        starts, text = found.listed_windows(_among(own, _known(asked, block)))
-        parts.append((text + block.first_row, block.span_hashes(starts, starts + LENGTH)))
+    for found in map(Stretches.of, text_blocks(texts)):
+        cells = found.cells(found.among(asked))
+        starts, cell = cells.windows(cells.among(asked_cells))
+        parts.append((cells.text[cell] + found.block.first_row, found.block.span_hashes(starts, starts + LENGTH)))
     return _lists(len(texts), parts)
 
 
-def remove_repeats(texts: pa.Array, repeated: pa.Array, asked: pa.Array,
-                   windows: pa.Array) -> tuple[list[tuple], list[bytes]]:
+def remove_repeats(texts: pa.Array, repeated: pa.Array, asked: pa.Array, repeated_cells: pa.Array,
+                   asked_cells: pa.Array, windows: pa.Array) -> tuple[list[tuple], list[bytes]]:
     """Per text its counts and the bytes that stay."""
     rows, kept_texts = [], []
     for block in text_blocks(texts):
-        found = Stretches(block)
-        own = _owned(found.text, found.whole)
-        whole = _among(own, _known(repeated, block))
-        starts, text = found.listed_windows(_among(own, _known(asked, block)))
-        single = starts[_among(_owned(text, block.span_hashes(starts, starts + LENGTH)), _known(windows, block))]
+        found = Stretches.of(block)
+        cells = found.cells(found.among(asked))
+        starts, cell = cells.windows(cells.among(asked_cells))
+        single = starts[_among(_owned(cells.text[cell], block.span_hashes(starts, starts + LENGTH)), _known(windows, block))]
+        whole, part = found.among(repeated), cells.among(repeated_cells)
         change = np.zeros(len(block.data) + 1, np.int64)
-        np.add.at(change, np.append(found.first[whole], single), 1)
-        np.subtract.at(change, np.append(found.last[whole] - 1, single) + LENGTH, 1)
+        np.add.at(change, np.concatenate([found.first[whole], cells.first[part], single]), 1)
+        np.subtract.at(change, np.concatenate([found.last[whole] - 1, cells.last[part] - 1, single]) + LENGTH, 1)
         gone = np.cumsum(change[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -222,8 +257,9 @@ def bucketed(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document: n_bytes, n_removed, n_spans and kept_sha256, as ``RESULT_TYPE`` says."""
-    def result(texts: pa.Array, repeated: pa.Array, asked: pa.Array, windows: pa.Array) -> pa.Array:
-        rows, _ = remove_repeats(texts, repeated, asked, windows)
+    def result(texts: pa.Array, repeated: pa.Array, asked: pa.Array, repeated_cells: pa.Array,
+               asked_cells: pa.Array, windows: pa.Array) -> pa.Array:
+        rows, _ = remove_repeats(texts, repeated, asked, repeated_cells, asked_cells, windows)
         names = [x.split()[0] for x in RESULT_TYPE.split(", ")]
         return pa.StructArray.from_arrays(
             [pa.array(x, k) for x, k in zip(zip(*rows) if rows else [[]] * 4, [pa.int64()] * 3 + [pa.string()])], names)
@@ -233,12 +269,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     stretches = stored(texts.select("doc_id", F.arrow_udf(list_stretches, key_type)("text").alias("keys"))
                        .where(F.size("keys") > 0), "stretches")
     known = stored(repeated_stretches(stretches), "repeated")
-    windows = stored(texts.join(known.where(F.size("asked") > 0), "doc_id").select(
-        "doc_id", F.arrow_udf(list_windows, "array<long>")("text", "asked").alias("keys"))
-        .where(F.size("keys") > 0), "windows")
-    single = repeated_windows(windows)
-    return (texts.join(known.join(single, "doc_id", "left"), "doc_id", "left")
-            .select("doc_id", F.arrow_udf(result, RESULT_TYPE)("text", "repeated", "asked", "windows").alias("result"))
+    open_texts = texts.join(known.where(F.size("asked") > 0).select("doc_id", "asked"), "doc_id")
+    cells = stored(open_texts.select("doc_id", F.arrow_udf(list_cells, key_type)("text", "asked").alias("keys")), "cells")
+    known_cells = stored(repeated_stretches(cells, batches=1).withColumnsRenamed(
+        {"repeated": "repeated_cells", "asked": "asked_cells"}), "repeated")
+    open_cells = known_cells.where(F.size("asked_cells") > 0).select("doc_id", "asked_cells")
+    windows = stored(open_texts.join(open_cells, "doc_id").select(
+        "doc_id", F.arrow_udf(list_windows, "array<long>")("text", "asked", "asked_cells").alias("keys")), "windows")
+    keys = known.join(known_cells, "doc_id", "left").join(repeated_windows(windows), "doc_id", "left")
+    remove = F.arrow_udf(result, RESULT_TYPE)
+    return (texts.join(keys, "doc_id", "left")
+            .select("doc_id", remove("text", "repeated", "asked", "repeated_cells", "asked_cells", "windows").alias("result"))
             .select("doc_id", "result.*"))
 
 
