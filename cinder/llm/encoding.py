@@ -15,10 +15,12 @@ from collections.abc import Iterable
 import numpy as np
 
 SPACE = "\t-\r \x85\xa0  -     　"
+#: A word of Latin letters before punctuation; both kinds of vocabulary split there, so "tea" and "tea," share a piece.
+WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.;:!?)])"
 #: Pieces of a byte-level vocabulary keep one leading space; longer white space stays with its run.
-SPACED_PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
+SPACED_PIECES = re.compile(f" ?{WORD}| ?[^{SPACE}]+|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
 #: A vocabulary that drops white space needs the words alone.
-WORD_PIECES = re.compile(f"[^{SPACE}]+")
+WORD_PIECES = re.compile(f"{WORD}|[^{SPACE}]+")
 REMEMBERED_PIECES = 400_000
 
 _encoders: dict[tuple[str, str], TextEncoder] = {}
