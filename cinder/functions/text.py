@@ -60,6 +60,11 @@ def first_hashtag(c: Column) -> Column:
     return F.when(F.length(tag) > 0, tag)
 
 
+def hashtags(c: Column) -> Column:
+    """Array of a text's distinct hashtags, lower-cased."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(c), F.lit(HASHTAG), 0))
+
+
 def mentioned_topics(c: Column, topics: Sequence[str] = DEFAULT_TOPICS) -> Column:
     """Array of the topics whose word occurs as a substring of the lower-cased text."""
     lowered = F.lower(c)

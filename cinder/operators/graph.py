@@ -131,3 +131,31 @@ def level_stats(distances: DataFrame, degree: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("frontier_size"),
                  F.coalesce(F.sum("degree"), F.lit(0)).cast("bigint").alias("edges_expanded"))
             .orderBy("level"))
+
+
+def partner_pairs(appearances: DataFrame) -> DataFrame:
+    """(a, b) with a < b: each pair of different vertices linked in either direction, once."""
+    links = appearances.select("hero_id", F.explode("neighbors").alias("other"))
+    return (links.where(F.col("hero_id") != F.col("other"))
+            .select(F.least("hero_id", "other").alias("a"), F.greatest("hero_id", "other").alias("b"))
+            .distinct())
+
+
+def triangles(pairs: DataFrame) -> DataFrame:
+    """(u, v, w): each triangle of an undirected graph given as distinct pairs (a, b), once.
+
+    Every link points from the vertex with fewer links to the one with more (ties: the larger id).
+    A hub then has few outgoing links, at most the square root of twice their total number, so
+    pairing each vertex's outgoing links stays small however skewed the graph is.
+    """
+    degree = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("n")))
+    place = F.struct("n", "id")
+    ends = (pairs.join(degree.select(F.col("id").alias("a"), place.alias("x")), "a")
+            .join(degree.select(F.col("id").alias("b"), place.alias("y")), "b"))
+    links = adjacency(ends.select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst")))
+    wedges = (links.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+              .join(links.select(F.col("src").alias("u"), F.col("dst").alias("w")), "u")
+              .where(F.col("v") < F.col("w")))
+    closing = links.select(F.col("src").alias("v"), F.col("dst").alias("w"))
+    return wedges.join(closing, ["v", "w"]).select(*[F.col(f"{c}.id").alias(c) for c in "uvw"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.text import strip_non_ascii
+from cinder.functions.time import utc_day
 from cinder.operators.dimensions import (attach, clean_ratings, film_dimension, film_titles,
                                          quarantined_ratings)
 from cinder.operators.merge import merge_batch, read_current
@@ -244,8 +245,7 @@ FROM x GROUP BY genre ORDER BY n_ratings DESC, genre
 
 def utc_month(ts: str) -> F.Column:
     """First day of the UTC calendar month of an instant, whatever the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
-    return F.trunc(day, "month")
+    return F.trunc(utc_day(ts), "month")
 
 
 def monthly_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,30 @@ WITH g AS ({_DEGREES}), n AS ({_NAMES})
 SELECT g.hero_id, n.name, g.degree FROM g LEFT JOIN n USING (hero_id)
 WHERE g.degree = (SELECT min(degree) FROM g) ORDER BY g.hero_id
 """
+
+
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hero, how many pairs of its partners are partners of each other, as a count and a share."""
+    appearances = read_table(spark, data_dir, "appearances")
+    pairs = graph.partner_pairs(appearances).checkpoint(eager=True)
+    partners = (pairs.select(F.explode(F.array("a", "b")).alias("hero_id"))
+                .groupBy("hero_id").agg(F.count(F.lit(1)).alias("n_partners")))
+    closed = (graph.triangles(pairs).select(F.explode(F.array("u", "v", "w")).alias("hero_id"))
+              .groupBy("hero_id").agg(F.count(F.lit(1)).alias("n_triangles")))
+    n, t = (F.coalesce(c, F.lit(0)) for c in ("n_partners", "n_triangles"))
+    return (graph.vertices(appearances).join(partners, "hero_id", "left").join(closed, "hero_id", "left")
+            .select("hero_id", n.alias("n_partners"), t.alias("n_triangles"),
+                    F.when(n > 1, t / (n * (n - 1) / 2)).alias("clustering")))
+
+
+HERO_CLUSTERING_SQL = """
+WITH e AS (SELECT hero_id AS s, unnest(neighbors) AS d FROM appearances),
+v AS (SELECT hero_id FROM appearances UNION SELECT d FROM e),
+p AS (SELECT s, d FROM e WHERE s <> d UNION SELECT d, s FROM e WHERE s <> d),
+n AS (SELECT s AS hero_id, count(*) AS n FROM p GROUP BY s),
+t AS (SELECT x.s AS hero_id, count(*) AS t FROM p x JOIN p y ON x.s = y.s AND x.d < y.d
+      JOIN p z ON z.s = x.d AND z.d = y.d GROUP BY x.s)
+SELECT hero_id, coalesce(n, 0) AS n_partners, coalesce(t, 0) AS n_triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (hero_id) LEFT JOIN t USING (hero_id)
+"""

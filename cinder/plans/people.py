@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.operators.ranking import global_row_number
+from cinder.operators.ranking import global_row_number, top_k_per_group
 from cinder.operators.relational import decimal_total_by_key, histogram, mean_by_key, run_sql
+from cinder.operators.similarity import blocked_sides
 from cinder.session import work_path
 from cinder.sources.sinks import write_lines
 from cinder.sources.tables import read_table
 
 TEEN_MIN_AGE = 13
 TEEN_MAX_AGE = 19
+COMPANIONS = 10
 
 
 def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,40 @@ SELECT row_number() OVER (ORDER BY total, customer_id) AS pos,
        'Customer ' || customer_id || chr(9) || CAST(total AS VARCHAR) || '$' AS line
 FROM t ORDER BY pos
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the ten products that most of its buyers bought too, with confidence and lift.
+
+    A buyer paid a positive amount at least once; refunds and repeated rows add nothing.
+    """
+    bought = (read_table(spark, data_dir, "purchases").where(F.col("amount") > 0)
+              .select("customer_id", "product_id").distinct())
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    customers = bought.select(F.count_distinct("customer_id")).scalar()
+    left, right = blocked_sides(bought, "customer_id", "product_id")
+    both = (left.join(right.withColumnRenamed("product_id", "other_id"), ["customer_id", "bi", "bj"])
+            .where(F.col("product_id") < F.col("other_id"))
+            .groupBy("product_id", "other_id").agg(F.count(F.lit(1)).alias("n_both")))
+    swapped = both.select(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id"), "n_both")
+    pairs = both.unionByName(swapped).join(
+        buyers.select(F.col("product_id").alias("other_id"), F.col("buyers").alias("other_buyers")), "other_id")
+    best = top_k_per_group(pairs, ["product_id"], [F.col("n_both").desc(), F.col("other_buyers").asc(),
+                                                   F.col("other_id").asc()], COMPANIONS)
+    confidence = F.col("n_both") / F.col("buyers")
+    return best.join(buyers, "product_id").select(
+        "product_id", "rank", "other_id", "n_both", confidence.alias("confidence"),
+        (confidence / (F.col("other_buyers") / customers)).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM purchases WHERE amount > 0),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+p AS (SELECT x.product_id, y.product_id AS other_id, count(*) AS n_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY 1, 2)
+SELECT p.product_id, CAST(row_number() OVER (PARTITION BY p.product_id
+         ORDER BY n_both DESC, o.buyers, other_id) AS INTEGER) AS rank, other_id, n_both,
+       n_both / n.buyers AS confidence,
+       n_both / n.buyers / (o.buyers / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
+FROM p JOIN n USING (product_id) JOIN n o ON o.product_id = other_id QUALIFY rank <= {COMPANIONS}
+"""

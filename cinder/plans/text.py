@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.functions.text import (DEFAULT_TOPICS, escape_non_ascii, first_hashtag,
+from cinder.functions.text import (DEFAULT_TOPICS, escape_non_ascii, first_hashtag, hashtags,
                                    strip_non_ascii, words)
+from cinder.functions.time import utc_day
+from cinder.operators.ranking import top_k_per_group
 from cinder.operators.text import hashtag_counts, post_topics, word_counts
 from cinder.sources.tables import read_table
 
+KEY_TERMS = 10
+TRENDS = 10
+
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over all book lines, least frequent first, then by word."""
@@ -111,3 +116,55 @@ SELECT post_id,
          AS escaped
 FROM posts WHERE text IS NOT NULL
 """
+
+
+def book_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, the ten words that set it apart: frequent in the book, found in few other books."""
+    lines = read_table(spark, data_dir, "book_lines")
+    books = lines.select(F.count_distinct("book_id")).scalar()
+    counts = (lines.select("book_id", F.explode(words(F.col("line"))).alias("word"))
+              .groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    weight = F.round(F.col("n") * F.log((books + 1) / F.col("n_books")), 6)
+    return top_k_per_group(counts.join(spread, "word").withColumn("weight", weight), ["book_id"],
+                           [F.col("weight").desc(), F.col("word").asc()], KEY_TERMS).select(
+        "book_id", "rank", "word", "n", "n_books", "weight")
+
+
+BOOK_KEY_TERMS_SQL = f"""
+WITH t AS (SELECT book_id, unnest(regexp_split_to_array(lower(line), '[^\\p{{L}}\\p{{N}}_]+')) AS word FROM book_lines),
+c AS (SELECT book_id, word, count(*) AS n FROM t WHERE word <> '' GROUP BY ALL),
+b AS (SELECT word, count(*) AS n_books FROM c GROUP BY word),
+w AS (SELECT *, round(n * ln(((SELECT count(DISTINCT book_id) FROM book_lines) + 1) / n_books), 6) AS weight
+      FROM c JOIN b USING (word))
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY weight DESC, word) AS INTEGER) AS rank,
+       word, n, n_books, weight
+FROM w QUALIFY rank <= {KEY_TERMS}
+"""
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the ten hashtags whose number of posts rose most against the day before."""
+    posts = read_table(spark, data_dir, "posts")
+    first_day = posts.select(F.min(utc_day("created_at"))).scalar()
+    counts = (posts.select("post_id", utc_day("created_at").alias("day"),
+                           F.explode(hashtags(F.col("text"))).alias("hashtag"))
+              .distinct().groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n")))
+    before = counts.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("n").alias("n_before"))
+    rises = (counts.join(before, ["day", "hashtag"], "left").fillna(0, ["n_before"])
+             .withColumn("rise", F.col("n") - F.col("n_before"))
+             .where((F.col("rise") > 0) & (F.col("day") > first_day)))
+    order = [F.col("rise").desc(), F.col("n").desc(), F.col("hashtag").asc()]
+    return top_k_per_group(rises, ["day"], order, TRENDS).select("day", "rank", "hashtag", "n", "n_before", "rise")
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH p AS (SELECT post_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, text FROM posts),
+t AS (SELECT DISTINCT post_id, day, unnest(regexp_extract_all(lower(text), '#[\\p{{L}}\\p{{N}}_]+')) AS hashtag FROM p),
+c AS (SELECT day, hashtag, count(*) AS n FROM t GROUP BY ALL),
+r AS (SELECT c.day, c.hashtag, c.n, coalesce(b.n, 0) AS n_before, c.n - coalesce(b.n, 0) AS rise
+      FROM c LEFT JOIN c b ON b.hashtag = c.hashtag AND b.day + 1 = c.day)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, n DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, n, n_before, rise
+FROM r WHERE rise > 0 AND day > (SELECT min(day) FROM p) QUALIFY rank <= {TRENDS}
+"""

@@ -6,7 +6,7 @@ substring, so padded codes such as ' TMIN' match and lower-case 'tmin' does not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.math import tenths_to_celsius
@@ -83,3 +83,28 @@ TEMPERATURE_REPORT_SQL = """
 SELECT station || chr(9) || printf('%.2f', min(value) * 0.1) || 'C' AS line FROM readings
 WHERE contains(element, 'TMIN') AND value IS NOT NULL GROUP BY station ORDER BY station
 """
+
+
+def weather_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day with both temperatures, highest, lowest and their spread in degrees
+    Celsius, each from its latest report; of reports issued at the same time the largest counts."""
+    reports = read_table(spark, data_dir, "reading_reports").where(F.col("value").isNotNull())
+
+    def latest(element: str) -> Column:
+        counts = F.when(F.contains("element", F.lit(element)), F.struct("reported_at", "value"))
+        return tenths_to_celsius(F.max(counts)["value"])
+
+    days = reports.groupBy("station", "observed_on").agg(
+        latest("TMAX").alias("max_celsius"), latest("TMIN").alias("min_celsius"))
+    return (days.where(F.col("max_celsius").isNotNull() & F.col("min_celsius").isNotNull())
+            .withColumn("range_celsius", F.col("max_celsius") - F.col("min_celsius")))
+
+
+WEATHER_DAILY_RANGE_SQL = """
+WITH r AS (SELECT *, CASE WHEN contains(element, 'TMAX') THEN 'max' WHEN contains(element, 'TMIN') THEN 'min' END AS kind
+           FROM reading_reports WHERE value IS NOT NULL),
+l AS (SELECT station, observed_on, kind, value * 0.1 AS c FROM r WHERE kind IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY station, observed_on, kind ORDER BY reported_at DESC, value DESC) = 1)
+SELECT x.station, x.observed_on, x.c AS max_celsius, n.c AS min_celsius, x.c - n.c AS range_celsius
+FROM l x JOIN l n USING (station, observed_on) WHERE x.kind = 'max' AND n.kind = 'min'
+"""

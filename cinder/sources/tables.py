@@ -67,6 +67,13 @@ POINTS = T.StructType([
     T.StructField("label", T.DoubleType()),
     T.StructField("x", T.DoubleType()),
 ])
+READING_REPORTS = T.StructType([
+    T.StructField("station", T.StringType()),
+    T.StructField("observed_on", T.DateType()),
+    T.StructField("element", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("reported_at", T.TimestampType()),
+])
 
 SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,
@@ -80,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "appearances": APPEARANCES,
     "access_log": ACCESS_LOG,
     "points": POINTS,
+    "reading_reports": READING_REPORTS,
 }
 
 

@@ -4,6 +4,13 @@ import pytest
 
 from cinder.plans import films, heroes, logs, people, similarity, splits, text, weather
 
+ADDED = [
+    (heroes.hero_clustering, heroes.HERO_CLUSTERING_SQL),
+    (weather.weather_daily_range, weather.WEATHER_DAILY_RANGE_SQL),
+    (people.products_bought_together, people.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (text.book_key_terms, text.BOOK_KEY_TERMS_SQL),
+    (text.trending_hashtags, text.TRENDING_HASHTAGS_SQL),
+]
 JOBS = [
     (films.film_popularity, films.FILM_POPULARITY_SQL),
     (films.film_rating_stats, films.FILM_RATING_STATS_SQL),
@@ -27,9 +34,15 @@ JOBS = [
     (films.monthly_film_ratings, films.MONTHLY_FILM_RATINGS_SQL),
     (similarity.similar_films_same_genre, similarity.SIMILAR_FILMS_SAME_GENRE_SQL),
     (heroes.least_connected_heroes, heroes.LEAST_CONNECTED_HEROES_SQL),
+    *ADDED,
 ]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_odd_tables(compare_odd, job, sql):
     compare_odd(job, sql)
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[j.__name__ for j, _ in ADDED])
+def test_whole_tables(compare, job, sql):
+    assert len(compare(job, sql))
