@@ -43,12 +43,13 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
     A key's first row starts a session, and so does any row more than ``gap_seconds``
     after the key's previous row. Rows at the same instant share a session.
 
-    No window runs over a whole key, so a key holding a large share of the rows is not
-    sequenced in one task: rows are windowed per (key, time bucket of ``bucket_seconds``),
-    and what crosses bucket boundaries - the key's last time before the bucket and the
-    number of sessions started in earlier buckets - comes from windows over the small
-    per-(key, bucket) tables. With ``materialize`` the timed rows are checkpointed first,
-    so an expensive input feeds those several branches without being recomputed.
+    Sessions are numbered over the distinct times of a key and then joined to its rows, so a key
+    with a large share of the rows weighs no more than its seconds do. No window runs over a whole
+    key either: times are windowed per (key, time bucket of ``bucket_seconds``), and what crosses
+    bucket boundaries - the key's last time before the bucket and the number of sessions started in
+    earlier buckets - comes from windows over the small per-(key, bucket) tables. With
+    ``materialize`` the timed rows are checkpointed first, so an expensive input feeds those
+    branches without being recomputed.
     """
     us = F.unix_micros(F.col(time_col))
     rows = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
@@ -58,13 +59,14 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
         checkpoint_root(df.sparkSession)
         rows = rows.checkpoint(eager=True)
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (rows.groupBy(key, "_b").agg(F.max("_us").alias("_last"))
+    times = rows.select(key, "_us", "_b").distinct()
+    carry = (times.groupBy(key, "_b").agg(F.max("_us").alias("_last"))
              .withColumn("_prev_last", F.max("_last").over(earlier))
              .select(key, "_b", "_prev_last"))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
     prev = F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_last"))
     gap = F.lit(gap_seconds * 1_000_000)
-    flagged = (rows.join(carry, [key, "_b"])
+    flagged = (times.join(carry, [key, "_b"])
                .withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap), 1)
                            .otherwise(0))
                .withColumn("_within", F.sum("_start").over(
@@ -72,6 +74,6 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
     offsets = (flagged.groupBy(key, "_b").agg(F.sum("_start").alias("_n"))
                .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                .select(key, "_b", "_off"))
-    return (flagged.join(offsets, [key, "_b"])
-            .withColumn("session", (F.col("_off") + F.col("_within")).cast("int"))
-            .drop("_us", "_b", "_prev_last", "_start", "_within", "_off"))
+    numbered = flagged.join(offsets, [key, "_b"]).select(
+        key, "_us", (F.col("_off") + F.col("_within")).cast("int").alias("session"))
+    return rows.join(numbered, [key, "_us"]).drop("_us", "_b")
