@@ -119,15 +119,18 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RU
 def mirror_urls(pages: DataFrame) -> DataFrame:
     """Canonical URLs of pages that serve the same article as a page with a smaller id.
 
-    A page without an ``<article>`` counts with its whole html.
+    A page without an ``<article>`` counts with its whole html. A URL that is also the canonical URL of an
+    article's first page is left out, as blocking it would block the page that should stay.
     """
     html = F.coalesce("html", F.lit(""))
     article = F.regexp_extract(html, "(?s)<article>(.*)</article>", 1)
     keyed = pages.select("page_id", canonical_url(F.col("url")).alias("listed_url"),
                          F.sha1(F.when(article != "", article).otherwise(html).cast("binary")).alias("content"))
-    first = keyed.groupBy("content").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages")) \
-        .where("pages > 1")
-    return keyed.join(first, "content").where("page_id > first_page").select("listed_url")
+    first = keyed.groupBy("content").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"),
+                                         F.min_by("listed_url", "page_id").alias("first_url"))
+    copies = keyed.join(first.where("pages > 1").drop("first_url"), "content").where("page_id > first_page")
+    return (copies.select("listed_url").distinct()
+            .join(first.select(F.col("first_url").alias("listed_url")).distinct(), "listed_url", "left_anti"))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

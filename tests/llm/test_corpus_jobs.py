@@ -159,6 +159,14 @@ def test_urls_follow_rules_then_the_list(spark):
                      8: ("notorg", "/", None, "allow")}
 
 
+def test_mirrors_leave_the_first_page_of_each_article(spark):
+    pages = spark.createDataFrame(
+        [(1, "http://a.net/x", "A"), (2, "https://a.net/x.html?utm_source=z", "A"), (3, "http://b.net/x", "A"),
+         (4, "http://c.net/y", "B"), (5, "http://c.net/y#top", "A"), (6, None, "A")],
+        "page_id long, url string, html string")
+    assert {r.listed_url for r in urls.mirror_urls(pages).collect()} - {None} == {"b.net/x"}
+
+
 def test_pseudonyms_are_one_to_one_and_valid():
     for size in (1, 2, 7, 100, 1000):
         assert sorted(pseudonyms.permute(i, size, b"k", "test") for i in range(size)) == list(range(size))
