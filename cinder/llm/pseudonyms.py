@@ -5,6 +5,9 @@ then moved to another value of the same format by a keyed Feistel permutation. A
 two values to one, so equal values stay equal in all documents and different ones stay different, and a
 pseudonym passes the same checks as the original. Numbers that fail their check stay as they are.
 
+A number or word beside a value can look like a part of it, as in a card number followed by its expiry date.
+So where a run of groups is no valid value, shorter runs of its groups are tried.
+
 Null texts stay null; texts without such values stay as they are, with 0 replacements.
 """
 
@@ -40,6 +43,16 @@ _VALUES = re.compile(r"""
   | (?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
   | (?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
+_FIRST_GROUP = re.compile(r"\W*\w+", re.ASCII)
+
+# first digits and lengths of the card numbers that issuers give out
+_ISSUED = re.compile(r"""4(?:\d{12}|\d{15}|\d{18}) | (?:5[1-5]|2[2-7]|8[12]|97)\d{14} | (?:1\d|3[47])\d{13}
+  | 3[0689]\d{12,17} | 35\d{14,17} | (?:5[06-9]|6\d)\d{11,17}""", re.VERBOSE)
+_IBAN_LENGTHS = {country: int(length) for length, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA "
+    "30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -170,17 +183,41 @@ _FORMATS: dict[str, Callable[[str, bytes], str | None]] = {
     "ssn": _ssn, "card": _card}
 
 
-def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many values were replaced."""
-    replaced = 0
+def _runs(kind: str, value: str, beside_number: bool) -> list[tuple[int, int]]:
+    """Start and end of the runs of a value's groups that may be the value itself, likeliest first."""
+    whole = (0, len(value))
+    if kind not in ("card", "iban", "phone"):
+        return [whole]
+    ends = [len(value), *(i for i in range(len(value) - 1, 0, -1) if value[i] in " -")]
+    if kind == "iban":
+        length = _IBAN_LENGTHS.get(value[:2])
+        return [(0, end) for end in sorted(ends, key=lambda end: end - value.count(" ", 0, end) != length)]
+    if kind == "phone":
+        return [(0, end) for end in ends]
+    starts = [0, *(i + 1 for i, c in enumerate(value) if c == "-")]
+    issued = [(a, b) for a in starts for b in ends
+              if value[a:a + 4].isdigit() and _ISSUED.fullmatch(re.sub(r"\D", "", value[a:b]))]
+    # in a row of numbers every tenth run has a fitting check digit, so only numbers written like issued ones count
+    return issued if beside_number else [*issued, whole]
 
-    def swap(found: re.Match[str]) -> str:
-        nonlocal replaced
-        made = _FORMATS[found.lastgroup](found[0], key)
-        replaced += made is not None
-        return found[0] if made is None else made
 
-    return (_VALUES.sub(swap, text), replaced) if _MAY_HOLD_VALUES.search(text) else (text, 0)
+def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms, and how many values were replaced."""
+    if not _MAY_HOLD_VALUES.search(text):
+        return text, 0
+    parts, replaced, done, at, tried = [], 0, 0, 0, 0
+    while found := _VALUES.search(text, at):
+        kind, start = found.lastgroup, found.start()
+        for a, b in _runs(kind, found[0], start < tried):
+            made = _FORMATS[kind](found[0][a:b], key)
+            if made is not None:
+                parts += text[done:start + a], made
+                replaced += 1
+                done = at = start + b
+                break
+        else:  # another value may begin at the next group
+            at, tried = _FIRST_GROUP.match(text, start).end(), max(tried, found.end())
+    return "".join([*parts, text[done:]]), replaced
 
 
 def session_key(spark: SparkSession) -> bytes:

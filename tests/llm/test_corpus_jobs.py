@@ -178,6 +178,26 @@ def test_pseudonyms_are_one_to_one_and_valid():
     assert pseudonyms.check_digit(card[:-1]) == card[-1]
 
 
+@pytest.mark.parametrize("text,value", [  # made-up or published sample numbers
+    ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111"), ("4111 1111 1111 1111 123", "4111 1111 1111 1111"),
+    ("no. 12 4111-1111-1111-1111", "4111-1111-1111-1111"), ("123 456 4111 1111 1111 1111 7", "4111 1111 1111 1111"),
+    ("12-4111111111111111", "4111111111111111"), ("3782 822463 10005 99", "3782 822463 10005"),
+    ("ES91 2100 0418 4502 0005 1332 BIC", "ES91 2100 0418 4502 0005 1332"),
+    ("AB12 DE89 3704 0044 0532 0130 00 BANK CODE", "DE89 3704 0044 0532 0130 00"),
+    ("client 12345 123-45-6789", "123-45-6789")])
+def test_values_beside_other_tokens_are_replaced(text, value):
+    before, after = text.split(value)
+    made, replaced = pseudonyms.pseudonymize(text, b"k")
+    assert replaced == 1 and made == before + pseudonyms.pseudonymize(value, b"k")[0] + after != text
+
+
+@pytest.mark.parametrize("text", [
+    "4111 1111 1111 1112 12/27", "ES92 2100 0418 4502 0005 1332 BIC",
+    " ".join(map(str, range(1950, 2030)))])
+def test_numbers_without_a_valid_value_stay(text):
+    assert pseudonyms.pseudonymize(text, b"k") == (text, 0)
+
+
 def test_items_are_found_and_clean_texts_left_alone():
     items = [prose(n, 500 + n) for n in (3, 20, 35, 50)]
     index = decontamination.ItemIndex(np.arange(4), pa.array(items))
