@@ -8,6 +8,9 @@ pseudonym passes the same checks as the original. Numbers that fail their check
 A number or word beside a value can look like a part of it, as in a card number followed by its expiry date.
 So where a run of groups is no valid value, shorter runs of its groups are tried.
 
+Phone numbers are found with a country code, with an area code in brackets or after the trunk prefix 0, and in
+the North American form; dates also with English, German, French and Spanish names of months.
+
 Null texts stay null; texts without such values stay as they are, with 0 replacements.
 """
 
@@ -29,20 +32,40 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 KEY_SETTING = "spark.cinder.pseudonymKey"
 
+_MONTHS = [names.split() for names in (
+    "january february march april may june july august september october november december",
+    "jan feb mar apr may jun jul aug sep oct nov dec", "jan feb mar apr may jun jul aug sept oct nov dec",
+    "januar februar märz april mai juni juli august september oktober november dezember",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre")]
+_MONTH = "(?iu:" + "|".join(sorted({name for names in _MONTHS for name in names}, key=len, reverse=True)) + ")"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th|er)?"
+_NAMED_DATE = rf"""{_DAY}(?:\.?[ ](?:of[ ]|de[ ])?|-){_MONTH}(?:\.?,?[ ](?:de[ ])?|-)[0-9]{{4}}
+      |{_MONTH}\.?[ ]{_DAY},?[ ][0-9]{{4}}"""
+_AREA_PHONE = r"\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4}"
+_NATIONAL_PHONE = r"""(?:1-)?[2-9][0-9]{2}-[0-9]{3}-[0-9]{4}|(?:1\.)?[2-9][0-9]{2}\.[0-9]{3}\.[0-9]{4}
+      |(?<![0-9][ ])(?:1[ ])?[2-9][0-9]{2}[ ][0-9]{3}[ -][0-9]{4}(?![ ][0-9])
+      |(?<![0-9][ ])0[1-9](?:(?:[ ][0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})(?![ ][0-9])
+      |(?!(?<=[0-9][ ])[0-9]{4}[ ][0-9]{4})(?:\(0[1-9][0-9]{0,4}\)[ ]?|0[1-9][0-9]{0,4}(?:[ ]?[/-][ ]?|[ .]))[1-9][0-9]{2,7}(?:[ .-][0-9]{2,5}){0,3}"""
+
 _MAY_HOLD_VALUES = re.compile("[0-9@]")
-_VALUES = re.compile(r"""
-    (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])
-      |(?<=password=)[A-Za-z0-9]{12,}|(?<=token[ ]=[ ]")[A-Za-z0-9]{12,}|(?<=token=)[A-Za-z0-9]{12,})
-  | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
-  | (?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))
-  | (?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}
-      |[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?![\w/-]))
-  | (?P<phone>(?<![\w+])\+[0-9]{1,3}[ ]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ -]?[0-9]{2,4}){2,4}(?![\w-])
-      |(?<![\w+])\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}(?![\w-]))
-  | (?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
-  | (?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
+_VALUES = re.compile(rf"""
+    (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}})
+  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{{16}}(?![A-Za-z0-9])
+      |(?<=password=)[A-Za-z0-9]{{12,}}|(?<=token[ ]=[ ]")[A-Za-z0-9]{{12,}}|(?<=token=)[A-Za-z0-9]{{12,}})
+  | (?P<iban>(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9]))
+  | (?P<ip>(?<![\w.])[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?![\w]|\.[0-9]))
+  | (?P<date>(?<![\w./-])(?:[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}|[0-9]{{1,2}}\.[0-9]{{1,2}}\.[0-9]{{4}}
+      |[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})(?![\w/-])
+      |(?<![\w./-])(?:{_NAMED_DATE})(?![\w/-]))
+  | (?P<phone>(?<![\w+])\+[0-9]{{1,3}}[ ]?(?:\([0-9]{{2,4}}\)|[0-9]{{2,4}})(?:[ -]?[0-9]{{2,4}}){{2,4}}(?![\w-])
+      |(?<![\w+])\+[0-9]{{1,3}}(?:(?:-[0-9]{{2,4}}){{2,5}}|(?:\.[0-9]{{2,4}}){{3,5}}|[ ][0-9](?:[ ][0-9]{{2,4}}){{2,4}})(?![\w-])
+      |(?<![\w+]){_AREA_PHONE}(?![\w-])
+      |(?<![\w+-])(?<![0-9][./])(?:{_NATIONAL_PHONE})(?![\w-]|[./][0-9]))
+  | (?P<ssn>(?<![\w-])[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}(?![\w-]))
+  | (?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){{12,18}}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
+_NATIONAL = re.compile(_NATIONAL_PHONE, re.VERBOSE | re.ASCII)
 _FIRST_GROUP = re.compile(r"\W*\w+", re.ASCII)
 
 # first digits and lengths of the card numbers that issuers give out
@@ -111,9 +134,17 @@ def _card(value: str, key: bytes) -> str | None:
 
 
 def _phone(value: str, key: bytes) -> str | None:
-    kept = re.match(r"\+[0-9]{1,3}(?=[ (])|", value)[0]
-    rest = value[len(kept):]
-    return kept + scramble(rest, key, "phone") if 7 <= len(re.sub(r"\D", "", value)) <= 15 else None
+    kept = re.match(r"\+[0-9]{1,3}(?=[ (.-])|", value)[0]
+    count = len(re.sub(r"\D", "", value))
+    if value[0] == "+" or re.fullmatch(_AREA_PHONE, value, re.VERBOSE):
+        return kept + scramble(value[len(kept):], key, "phone") if 7 <= count <= 15 else None
+    if not 9 <= count <= 12 or not _NATIONAL.fullmatch(value):
+        return None
+    kept = re.match(r"\(?0|1[ .-]|", value)[0]
+    made = kept + scramble(value[len(kept):], key, "phone")
+    while not _NATIONAL.fullmatch(made):  # permuted again until it is a phone number
+        made = kept + scramble(made[len(kept):], key, "phone")
+    return made
 
 
 def _iban_check(country: str, account: str) -> str:
@@ -148,7 +179,38 @@ def _ssn(value: str, key: bytes) -> str | None:
     return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
 
+def _moved_day(day: date, key: bytes) -> date | None:
+    if not FIRST_DAY <= day <= LAST_DAY:
+        return None
+    return FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date"))
+
+
+def _ordinal(day: int, ending: str) -> str:
+    """The ending of a day's number, in the language of another day's ending."""
+    if ending in ("", "er"):
+        return ending if day == 1 else ""
+    return "th" if day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+def _named_date(value: str, name: str, key: bytes) -> str | None:
+    """Move a date that has the month's name; spelling, order and punctuation stay."""
+    names = next(names for names in _MONTHS if name.lower() in names)
+    number, ending = re.search(r"(?<![0-9])([0-9]{1,2})(st|nd|rd|th|er|)(?![0-9])", value).groups()
+    try:
+        moved = _moved_day(date(int(value[-4:]), names.index(name.lower()) + 1, int(number)), key)
+    except ValueError:
+        return None
+    if moved is None:
+        return None
+    month = names[moved.month - 1]
+    month = month.upper() if name.isupper() else month.capitalize() if name[0].isupper() else month
+    day = f"{moved.day:02d}" if number[0] == "0" else str(moved.day)
+    return value[:-4].replace(name, month, 1).replace(number + ending, day + _ordinal(moved.day, ending), 1) + str(moved.year)
+
+
 def _date(value: str, key: bytes) -> str | None:
+    if name := re.search(_MONTH, value):
+        return _named_date(value, name[0], key)
     mark = re.search(r"\D", value)[0]
     parts = value.split(mark)
     orders = {"-": ((0, 1, 2),), ".": ((2, 1, 0),), "/": ((2, 0, 1), (2, 1, 0))}[mark]
@@ -157,9 +219,9 @@ def _date(value: str, key: bytes) -> str | None:
             day = date(*(int(parts[i]) for i in order))
         except ValueError:
             continue
-        if not FIRST_DAY <= day <= LAST_DAY:
+        moved = _moved_day(day, key)
+        if moved is None:
             return None
-        moved = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date"))
         made = [""] * 3
         for i, number in zip(order, (moved.year, moved.month, moved.day)):
             padded = len(parts[i]) > 1 or any(p.startswith("0") for p in parts)

@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -191,7 +192,25 @@ def test_values_beside_other_tokens_are_replaced(text, value):
     assert replaced == 1 and made == before + pseudonyms.pseudonymize(value, b"k")[0] + after != text
 
 
+@pytest.mark.parametrize("value", [  # made-up numbers and dates
+    "555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "0171 234 5678", "020 7946 0958", "0171/2345678",
+    "(030) 12345678", "01 23 45 67 89", "+1-555-123-4567", "+1.555.123.4567", "+33 1 23 45 67 89", "+1 (555) 123-4567",
+    "12 March 1985", "March 12, 1985", "Sept. 3rd, 1985", "12th of March 1985", "12-MAR-1985", "12. März 1985",
+    "1er août 1985", "12 de marzo de 1985"])
+def test_phone_numbers_and_dates_keep_their_form(value):
+    made, replaced = pseudonyms.pseudonymize(f"On {value}, or", b"k")
+    assert replaced == 1 and value not in made
+    assert pseudonyms.pseudonymize(made, b"k")[1] == 1
+
+
+def test_dates_with_names_move_like_other_dates():
+    moved = [pseudonyms.pseudonymize(x, b"k")[0] for x in ("1985-03-12", "12 March 1985")]
+    assert datetime.strptime(moved[1], "%d %B %Y") == datetime.strptime(moved[0], "%Y-%m-%d")
+
+
 @pytest.mark.parametrize("text", [
+    "version 5.123.4567", "555-123-4567-89", "01 02 03 04 05 06 07", "0123 0456 0789",
+    "234 567 890", "31 February 1985", "12 March 1785", "March 1985", "in 12 marches 1985",
     "4111 1111 1111 1112 12/27", "ES92 2100 0418 4502 0005 1332 BIC",
     " ".join(map(str, range(1950, 2030)))])
 def test_numbers_without_a_valid_value_stay(text):
