@@ -8,11 +8,13 @@ five-word shingles, sum of smaller counts over sum of larger ones, must reach ``
 
 Only windows that share a shingle with some item are fingerprinted; no other can be similar at all.
 Case of A-Z is ignored. A document shorter than an item counts as one window. Empty and null texts, and
-items without words, match nothing; items with fewer than five words are one shingle.
+items without words, match nothing; items with fewer than five words are one shingle. An item whose id is
+null is looked for like any other and reported with a null id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -70,7 +72,7 @@ class _OneText:
 class ItemIndex:
     """Benchmark items with their shingles, and the block index over their fingerprints."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, radius: int = RADIUS):
+    def __init__(self, ids: Sequence[int | None], texts: pa.Array, radius: int = RADIUS):
         self.radius = radius
         names, sizes, prints, self.items = [], [], [], []
         for block in text_blocks(texts):
@@ -85,7 +87,8 @@ class ItemIndex:
                     sizes.append(b - a)
                     self.items.append(np.unique(own, return_counts=True))
                     prints.append(simhashes(sums, np.array([a]), np.array([b]))[0])
-        self.ids, self.sizes = np.array(names, np.int64), np.array(sizes, np.int64)
+        self.ids = [None if name is None else int(name) for name in names]
+        self.sizes = np.array(sizes, np.int64)
         self.prints = np.array(prints, np.uint64)
         self.lengths = np.unique(self.sizes)
         self.shingles = np.unique(np.concatenate([k for k, _ in self.items])) if names else np.empty(0, np.uint64)
@@ -176,7 +179,7 @@ def item_matches(text: Column | str, index: ItemIndex, similarity: float = SIMIL
         for block in text_blocks(texts):
             for row, matches in block_matches(index, block, similarity).items():
                 found[block.first_row + row] = [
-                    {"item_id": int(index.ids[i]), "similarity": s, "start_word": a, "n_words": n}
+                    {"item_id": index.ids[i], "similarity": s, "start_word": a, "n_words": n}
                     for i, (s, a, n) in sorted(matches.items())]
         return pa.array(found, pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(),
                                                    "start_word": pa.int64(), "n_words": pa.int64()})))
@@ -187,10 +190,9 @@ def item_matches(text: Column | str, index: ItemIndex, similarity: float = SIMIL
 def item_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[ItemIndex]:
     """Indexes over all items, each of about ``items_per_pass``, which bounds what executors hold."""
     passes = max(1, -(-benchmark.count() // items_per_pass))
-    part = F.pmod(F.xxhash64("item_id"), F.lit(passes))
-    tables = [benchmark.where(part == i).select("item_id", "text").where("item_id is not null").toArrow()
-              for i in range(passes)]
-    return [ItemIndex(t["item_id"].to_numpy(), t["text"]) for t in tables]
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    tables = [benchmark.where(part == i).select("item_id", "text").toArrow() for i in range(passes)]
+    return [ItemIndex(t["item_id"].to_pylist(), t["text"]) for t in tables]
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,6 +229,16 @@ def test_items_are_found_and_clean_texts_left_alone():
     assert found == expected
 
 
+def test_items_without_an_id_are_found(spark):
+    items = [prose(n, 700 + n) for n in (20, 30, 40)]
+    benchmark = spark.createDataFrame(list(zip([None, None, 7], items)), "item_id long, text string")
+    rows = spark.createDataFrame([(i, f"{prose(40, i)} {t}") for i, t in enumerate([*items, "clean"])], "doc_id long, text string")
+    for size in (1, 100):
+        found = [(r.doc_id, m.item_id) for index in decontamination.item_indexes(benchmark, size)
+                 for r in rows.select("doc_id", decontamination.item_matches("text", index).alias("m")).collect() for m in r.m]
+        assert sorted(found, key=str) == [(0, None), (1, None), (2, 7)]
+
+
 def test_line_counts_and_decoding():
     text = "a b c d e f g h\nx | y\na b c d e f g h\n\nx | y\n"
     block = next(line_labels.text_blocks(pa.array([text])))
