@@ -12,9 +12,9 @@ steps:
    They are cut into cells of ``CELL`` windows, whose common bytes serve as anchor in the same way, and only the
    windows of cells that stay open are listed one by one. Copies of a stretch or cell leave that to the first.
 
-Anchors are kept in a family of sorted suffix tables of geometric sizes: each new batch of texts becomes a
-sorted table, two tables of one size merge into one of the next size, and matches are found by scanning the
-few tables together. So a corpus that grows by batches has its old part sorted again only for the merges.
+Anchors are kept by fingerprint in a family of tables of geometric sizes: each new batch of texts becomes a
+table, and two tables of one size merge into one of the next size. Matches are found by grouping the rows of
+all tables by anchor, so each search reads the whole family, however small the last batch was.
 
 Matches never cross texts. Null and short texts lose nothing, and equal texts long enough lose everything.
 """
