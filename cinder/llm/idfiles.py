@@ -8,12 +8,12 @@ File layout, all integers little-endian:
     blocks        per block: minimum u4, width u1, 3 unused bytes, number of listed ids u4, packed distances
                   (8 * width words of 8 bytes), positions u2 and distances u4 of the listed ids
     index         u8 start of each block, then u8 end of the last
-    documents     i8 ids, then i8 lengths
-    footer        u8 tokens, u8 documents, u8 start of the index, 8 bytes ``IDBLOCK1``
+    documents     i8 ids, then i8 lengths, then u1 marks, 1 where the id is null
+    footer        u8 tokens, u8 documents, u8 start of the index, 8 bytes ``IDBLOCK2``
 
 Files are written from executors to the shared working folder through Arrow's file systems. Every
 attempt of a task writes a file of its own, and only files listed by finished tasks are read.
-A null text counts as empty; each document holds at least its end token.
+A null text counts as empty, and documents with a null id come first; each document holds at least its end token.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from cinder.session import work_path
 END_ID = 2
 BLOCK = 512
 WIDTH_PERCENTILE = 90
-MAGIC = b"IDBLOCK1"
+MAGIC = b"IDBLOCK2"
 RUN_BLOCKS = 1024
 
 FILE_TYPE = "path string, part long, n_documents long, n_tokens long"
@@ -133,13 +133,13 @@ def write_file(path: str, documents: Iterator[tuple[int, np.ndarray]]) -> tuple[
         if held:
             run = np.concatenate(waiting)
             store(np.pad(run, (0, -held % BLOCK), mode="edge"))
-        out.write(np.array(starts, "<u8").tobytes() + np.array(names, "<i8").tobytes()
-                  + np.array(sizes, "<i8").tobytes()
+        out.write(np.array(starts, "<u8").tobytes() + np.array([name or 0 for name in names], "<i8").tobytes()
+                  + np.array(sizes, "<i8").tobytes() + bytes(name is None for name in names)
                   + np.array([sum(sizes), len(sizes), starts[-1]], "<u8").tobytes() + MAGIC)
     return len(sizes), sum(sizes)
 
 
-def read_file(path: str) -> Iterator[tuple[int, int, int, int]]:
+def read_file(path: str) -> Iterator[tuple[int | None, int, int, int]]:
     """Documents of a file in order: id, ids before it in the file, number of ids, their CRC-32."""
     with open_file(path) as file:
         end = file.size()
@@ -148,9 +148,10 @@ def read_file(path: str) -> Iterator[tuple[int, int, int, int]]:
             raise ValueError(f"{path} is not a complete file of id blocks")
         tokens, documents, index_at = np.frombuffer(footer[:24], "<u8").astype(int).tolist()
         tail = file.read_at(end - 32 - index_at, index_at)
-        split = len(tail) - 16 * documents
+        split = len(tail) - 17 * documents
         starts = np.frombuffer(tail[:split], "<u8").astype(np.int64)
         names = np.frombuffer(tail[split:], "<i8", documents)
+        unnamed = tail[len(tail) - documents:]
         bounds = np.append(0, np.cumsum(np.frombuffer(tail[split:], "<i8", documents, 8 * documents)))
         at, crc = 0, 0
         for first in range(0, len(starts) - 1, RUN_BLOCKS):
@@ -162,7 +163,7 @@ def read_file(path: str) -> Iterator[tuple[int, int, int, int]]:
                 crc = crc32(ids[max(bounds[at], base) - base:min(bounds[at + 1], stop) - base], crc)
                 if bounds[at + 1] > stop:
                     break
-                yield int(names[at]), int(bounds[at]), int(bounds[at + 1] - bounds[at]), crc
+                yield None if unnamed[at] else int(names[at]), int(bounds[at]), int(bounds[at + 1] - bounds[at]), crc
                 at, crc = at + 1, 0
 
 
@@ -186,9 +187,10 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = E
         yield pa.RecordBatch.from_pydict({"path": [path], "part": [part], "n_documents": [n_documents],
                                           "n_tokens": [n_tokens]})
 
+    # documents without an id are ordered by their text's hash, which spreads them over the files
+    order = ["doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
     ordered = (docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"))
-               .where(F.col("doc_id").isNotNull())
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+               .repartitionByRange(*order).sortWithinPartitions(*order))
     ordered.mapInArrow(write, FILE_TYPE).write.parquet(f"{folder}/files")
     return docs.sparkSession.read.schema(FILE_TYPE).parquet(f"{folder}/files")
 

@@ -132,6 +132,16 @@ def test_id_files_round_trip(docs, tmp_path):
     assert (rows.n_tokens.cumsum() - rows.n_tokens == rows.start).all()
 
 
+def test_id_files_keep_documents_without_an_id(spark, tmp_path):
+    rows = [(None, "one two"), (3, "three"), (None, None), (-1, "four")]
+    path = encoding.tokenizer_path("word_bpe_49k.json")
+    files = idfiles.write_ids(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path), path)
+    found = sorted(idfiles.read_ids(files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None, None, -1, 3]
+    expected = encoding.TextEncoder(path, encoding.WORD_PIECES).encode([text for _, text in rows], 2)
+    assert sorted(r.ids_crc32 for r in found) == sorted(zlib.crc32(e) for e in expected)
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "a" * 300_000, "a" * 300_000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", h) for i, h in enumerate(html)],
