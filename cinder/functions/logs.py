@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 HOST = r"^([^ ]+) "
 TIME = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-REQUEST = r'^[^"]*"([^"]*)"'
-STATUS = r'^[^"]*"[^"]*" (\d{3})(?:[^0-9]|$)'
-SIZE = r'^[^"]*"[^"]*" \d{3} (\d+)'
+STATUS = r"^ (\d{3})(?:[^0-9]|$)"
+SIZE = r"^ \d{3} (\d+)"
 
 PARSED_COLUMNS = ["received_at", "server", "host", "ts", "method", "endpoint", "protocol",
                   "status", "content_size"]
@@ -27,25 +26,27 @@ def _group(c: Column, pattern: str) -> Column:
     return F.when(F.length(value) > 0, value)
 
 
-def request_fields(line: Column) -> dict[str, Column]:
-    """Column expressions for host, ts, method, endpoint, protocol, status and size."""
-    request = F.regexp_extract(line, REQUEST, 1)
-    has_request = line.rlike(REQUEST)
-    parts = F.split(request, " ")
-    stamp = _group(line, TIME)
+def request_fields(line: Column, quoted: Column) -> dict[str, Column]:
+    """Column expressions for host, ts, method, endpoint, protocol, status and size.
+
+    ``quoted`` is the line cut at its first two double quotes: what stands before the request, the request, and the
+    rest. A line without two quotes has no request, status or size.
+    """
+    parts = F.split(F.when(F.size(quoted) == 3, quoted[1]), " ")
+    rest = F.get(quoted, 2)
     return {
         "host": _group(line, HOST),
-        "ts": F.try_to_timestamp(stamp, F.lit(TIME_FORMAT)),
-        "method": F.when(has_request, F.get(parts, 0)),
-        "endpoint": F.when(has_request, F.get(parts, 1)),
-        "protocol": F.when(has_request, F.get(parts, 2)),
-        "status": _group(line, STATUS).try_cast("int"),
-        "content_size": _group(line, SIZE).try_cast("bigint"),
+        "ts": F.try_to_timestamp(_group(line, TIME), F.lit(TIME_FORMAT)),
+        "method": F.get(parts, 0),
+        "endpoint": F.get(parts, 1),
+        "protocol": F.get(parts, 2),
+        "status": _group(rest, STATUS).try_cast("int"),
+        "content_size": _group(rest, SIZE).try_cast("bigint"),
     }
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed request rows, one per input row; extra input columns are kept in front."""
-    fields = request_fields(F.col(line_col))
     keep = [c for c in lines.columns if c != line_col]
-    return lines.select(*keep, *[v.alias(k) for k, v in fields.items()])
+    fields = request_fields(F.col(line_col), F.col("_quoted"))
+    return lines.withColumn("_quoted", F.split(line_col, '"', 3)).select(*keep, *[v.alias(k) for k, v in fields.items()])

@@ -15,7 +15,7 @@ from cinder.operators.relational import approx_distinct_by_key, histogram
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
 from cinder.sources.tables import RATINGS, read_table
-from cinder.streaming.core import run_to_end, table_stream
+from cinder.streaming.core import merge_stream, table_stream
 
 TOP_K = 10
 HISTORY_USER = 1
@@ -194,10 +194,7 @@ def current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     base = out_dir or work_path(spark, "current_ratings")
     store = f"{base}/store"
     source = table_stream(spark, data_dir, "ratings", RATINGS, glob, files_per_trigger)
-    query = (source.writeStream.option("checkpointLocation", f"{base}/checkpoint")
-             .foreachBatch(lambda batch, _id: merge_batch(batch, store))
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+    merge_stream(source, lambda batch: merge_batch(batch, store), f"{base}/checkpoint")
     return read_current(spark, store)
 
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.functions.logs import PARSED_COLUMNS, parse_access_log as parse_lines
+from cinder.operators.deliveries import delivery_store, hourly_totals, merge_deliveries
+from cinder.operators.merge import MergeStore
 from cinder.operators.relational import approx_distinct_by_key
 from cinder.operators.windows import sessions, sliding_counts, top_per_window
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
-from cinder.sources.tables import read_table
+from cinder.sources.tables import LOG_DELIVERIES, read_table
+from cinder.streaming.core import merge_stream, table_stream
 
 TOP_K = 3
 
@@ -122,3 +125,45 @@ SELECT host, CAST(session AS INTEGER) AS session, min(ts) AS session_start,
        max(ts) AS session_end, count(*) AS n_requests, count(DISTINCT endpoint) AS n_endpoints
 FROM g GROUP BY host, session
 """
+
+
+def merged_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, glob: str | None = None,
+                      files_per_trigger: int | None = None) -> MergeStore:
+    """Merge the deliveries not merged yet into the store below ``out_dir``, which is new if none is given."""
+    base = out_dir or work_path(spark, "log_deliveries")
+    store = delivery_store(f"{base}/store")
+    source = table_stream(spark, data_dir, "log_deliveries", LOG_DELIVERIES, glob, files_per_trigger)
+    merge_stream(source, lambda batch: merge_deliveries(batch, store), f"{base}/checkpoint")
+    return store
+
+
+def load_log_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, glob: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Every delivered log line once, as a typed request, however often its sender repeated it.
+
+    Requests without a readable status or time are in the store's quarantine as well.
+    """
+    return merged_deliveries(spark, data_dir, out_dir, glob, files_per_trigger).read(spark)
+
+
+_DELIVERIES = PARSED_REQUESTS_SQL.replace("SELECT received_at", "SELECT delivery_id, received_at").replace(
+    "FROM access_log", "FROM (SELECT DISTINCT ON (delivery_id) * FROM log_deliveries ORDER BY delivery_id, received_at)")
+
+LOAD_LOG_DELIVERIES_SQL = _DELIVERIES
+
+
+def hourly_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None, glob: str | None = None,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Requests, server errors and bytes per server and hour of log time.
+
+    Each batch revises the totals of the buckets that its deliveries belong to, whatever hour they are from.
+    """
+    return hourly_totals(merged_deliveries(spark, data_dir, out_dir, glob, files_per_trigger).read(spark, "hours"))
+
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT server, to_timestamp(CAST(floor(epoch(ts) / 3600) * 3600 AS BIGINT)) AS hour_start, count(*) AS n_requests,
+       count(*) FILTER (status BETWEEN 500 AND 599) AS n_errors,
+       CAST(coalesce(sum(content_size), 0) AS BIGINT) AS total_bytes
+FROM ({_DELIVERIES}) WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -74,6 +74,12 @@ READING_REPORTS = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("reported_at", T.TimestampType()),
 ])
+LOG_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("server", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
 
 SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,
@@ -88,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "access_log": ACCESS_LOG,
     "points": POINTS,
     "reading_reports": READING_REPORTS,
+    "log_deliveries": LOG_DELIVERIES,
 }
 
 

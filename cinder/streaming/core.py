@@ -117,6 +117,15 @@ def append_split(rows: DataFrame, outputs: dict[str, Callable[[DataFrame], DataF
     return writer.start()
 
 
+def merge_stream(rows: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand every micro-batch to ``merge`` until all input is consumed.
+
+    A batch that was cut off by a failure is handed over again after a restart, so ``merge`` must bear repeats.
+    """
+    run_to_end(rows.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda batch, _id: merge(batch)).trigger(availableNow=True).start())
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
                  glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's Parquet data, whether it is stored as one file or as a folder of files.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["ratings", "films", "people", "readings", "purchases", "book_lines", "posts",
-          "heroes", "appearances", "access_log", "points", "reading_reports"]
+          "heroes", "appearances", "access_log", "points", "reading_reports", "log_deliveries"]
 
 
 def data_root() -> str:
