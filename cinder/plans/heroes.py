@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cinder.operators import graph
 from cinder.operators.dimensions import attach, hero_names as _hero_names
+from cinder.operators.influence import pagerank
 from cinder.operators.relational import arg_max
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
@@ -166,3 +167,11 @@ SELECT hero_id, coalesce(n, 0) AS n_partners, coalesce(t, 0) AS n_triangles,
        CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
 FROM v LEFT JOIN n USING (hero_id) LEFT JOIN t USING (hero_id)
 """
+
+
+def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hero's PageRank in the co-appearance network, where links from influential heroes weigh more."""
+    appearances = read_table(spark, data_dir, "appearances")
+    vertices = graph.vertices(appearances).withColumnRenamed("hero_id", "id")
+    scores = pagerank(vertices, graph.edge_listings(appearances).select("src", "dst"))
+    return attach(scores.withColumnRenamed("id", "hero_id"), hero_names(spark, data_dir), "hero_id")
