@@ -61,8 +61,9 @@ def first_hashtag(c: Column) -> Column:
 
 
 def hashtags(c: Column) -> Column:
-    """Array of a text's distinct hashtags, lower-cased."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(c), F.lit(HASHTAG), 0))
+    """Array of a text's distinct hashtags, lower-cased after they are found: a small letter can take up several
+    characters, some of which would end the hashtag."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(c, F.lit(HASHTAG), 0), F.lower))
 
 
 def mentioned_topics(c: Column, topics: Sequence[str] = DEFAULT_TOPICS) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import splits
 from cinder.session import work_path
-from cinder.sources.sinks import write_and_reload
+from cinder.sources.sinks import write_and_reload, write_table
 from cinder.sources.tables import read_table
 
 HOLDOUT_START = 1
@@ -18,12 +18,12 @@ FOLDS = 5
 def holdout_per_user(spark: SparkSession, data_dir: str, start: int = HOLDOUT_START,
                      stop: int = HOLDOUT_STOP, max_test: int = 0,
                      out_dir: str | None = None) -> DataFrame:
-    """Every rating with its per-user number and split; written as a table partitioned by
-    split, so split=train and split=test are the two sets."""
+    """Every rating with its per-user number and split; written as the tables ``train`` and ``test``."""
     ratings = read_table(spark, data_dir, "ratings")
-    split = splits.holdout_per_user(ratings, start, stop, max_test)
-    table = write_and_reload(split, out_dir or work_path(spark, "holdout"), ["split"])
-    return table.select("user_id", "seq", "item_id", "rating", "rated_at", "split")
+    base = out_dir or work_path(spark, "holdout")
+    split = splits.holdout_per_user(ratings, start, stop, max_test).checkpoint(eager=True)
+    train, test = (write_and_reload(split.where(F.col("split") == part), f"{base}/{part}") for part in ("train", "test"))
+    return train.unionByName(test)
 
 
 HOLDOUT_PER_USER_SQL = f"""
@@ -37,13 +37,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id
 
 def kfold_splits(spark: SparkSession, data_dir: str, k: int = FOLDS,
                  out_dir: str | None = None) -> DataFrame:
-    """Every rating with its time-order number and fold; written partitioned by fold, so
-    fold=i is fold i's test set and the other partitions its training set."""
+    """Every rating with its time-order number and fold.
+
+    The table ``test`` holds each fold's test set in its partition ``fold=i``, the table ``train`` its training set:
+    a copy of all rows of the other folds.
+    """
     ratings = read_table(spark, data_dir, "ratings")
-    table = write_and_reload(splits.kfold(ratings, k), out_dir or work_path(spark, "kfold"),
-                             ["fold"])
-    return table.select("seq", "user_id", "item_id", "rating", "rated_at",
-                        F.col("fold").cast("int"))
+    base = out_dir or work_path(spark, "kfold")
+    folds = write_and_reload(splits.kfold(ratings, k), f"{base}/test", ["fold"])
+    others = F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(k)), F.col("fold")))
+    write_table(folds.withColumn("fold", others), f"{base}/train", ["fold"])
+    return folds.select("seq", "user_id", "item_id", "rating", "rated_at", F.col("fold").cast("int"))
 
 
 KFOLD_SPLITS_SQL = f"""
@@ -58,10 +62,6 @@ FROM s, n
 
 
 def fold_sets(spark: SparkSession, folds_path: str, i: int) -> tuple[DataFrame, DataFrame]:
-    """(training set, test set) of fold ``i`` from a table written by :func:`kfold_splits`.
-
-    Both read only the partitions they need: the test set is partition ``fold=i``, the
-    training set every other partition.
-    """
-    folds = spark.read.parquet(folds_path)
-    return (folds.where(F.col("fold") != i), folds.where(F.col("fold") == i))
+    """(training set, test set) of fold ``i`` as :func:`kfold_splits` wrote them; each reads one partition."""
+    train, test = (spark.read.parquet(f"{folds_path}/{part}").where(F.col("fold") == i) for part in ("train", "test"))
+    return train, test

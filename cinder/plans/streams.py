@@ -16,7 +16,7 @@ from cinder.plans.logs import PARSED_REQUESTS_SQL, unparsed
 from cinder.session import work_path
 from cinder.sources.tables import SCHEMAS, read_table
 from cinder.streaming import jobs
-from cinder.streaming.core import (append_split, publish_complete, read_appended, run_to_end,
+from cinder.streaming.core import (append_split, line_stream, publish_complete, read_appended, run_to_end,
                                    table_stream)
 
 
@@ -82,6 +82,25 @@ def stream_parse_access_log(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_appended(spark, f"{base}/requests", parsed.schema)
 
 
+def log_files_status(spark: SparkSession, folder: str, out_dir: str | None = None, glob: str | None = None,
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Running request count per HTTP status over the raw text files that appear in ``folder``."""
+    base = out_dir or work_path(spark, "log_files_status")
+    lines = line_stream(spark, folder, glob, files_per_trigger)
+    run_to_end(publish_complete(jobs.status_counts(lines), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.schema("status int, n long").parquet(f"{base}/table")
+
+
+def top_urls_by_clock(spark: SparkSession, folder: str, out_dir: str | None = None, glob: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Endpoints of raw log files, ranked by requests in sliding windows of the time at which each line is handled."""
+    base = out_dir or work_path(spark, "top_urls_by_clock")
+    lines = jobs.stamp_arrival(line_stream(spark, folder, glob, files_per_trigger))
+    counts = jobs.arrival_window_counts(lines, "arrived_at")
+    run_to_end(publish_complete(counts, f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table").orderBy(F.desc("n"), "window_start", "endpoint")
+
+
 STREAM_STATUS_COUNTS_SQL = (
     f"SELECT status, count(*) AS n FROM ({PARSED_REQUESTS_SQL}) GROUP BY status")
 

@@ -160,7 +160,7 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRENDING_HASHTAGS_SQL = f"""
 WITH p AS (SELECT post_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, text FROM posts),
-t AS (SELECT DISTINCT post_id, day, unnest(regexp_extract_all(lower(text), '#[\\p{{L}}\\p{{N}}_]+')) AS hashtag FROM p),
+t AS (SELECT DISTINCT post_id, day, lower(unnest(regexp_extract_all(text, '#[\\p{{L}}\\p{{N}}_]+'))) AS hashtag FROM p),
 c AS (SELECT day, hashtag, count(*) AS n FROM t GROUP BY ALL),
 r AS (SELECT c.day, c.hashtag, c.n, coalesce(b.n, 0) AS n_before, c.n - coalesce(b.n, 0) AS rise
       FROM c LEFT JOIN c b ON b.hashtag = c.hashtag AND b.day + 1 = c.day)

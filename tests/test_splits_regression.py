@@ -68,11 +68,19 @@ def test_regression_matches_closed_form(compare):
     compare(regression.regression_test_rmse, regression.REGRESSION_TEST_RMSE_SQL, rtol=1e-6)
 
 
-def test_fold_sets_read_partitions(spark, sf_small):
-    import tempfile
-    out = tempfile.mkdtemp(prefix="cinder-folds-") + "/folds"
-    total = split_jobs.kfold_splits(spark, sf_small, out_dir=out).count()
-    train, test = split_jobs.fold_sets(spark, out, 2)
-    assert train.count() + test.count() == total
-    assert test.select("fold").distinct().collect()[0][0] == 2
-    assert "PartitionFilters: [isnotnull(fold" in test._jdf.queryExecution().executedPlan().toString()
+def test_written_folds(spark, sf_small, tmp_path):
+    folds = split_jobs.kfold_splits(spark, sf_small, out_dir=str(tmp_path)).toPandas()
+    assert len(folds) == spark.read.parquet(f"{sf_small}/ratings.parquet").count()
+    for i in range(1, 6):
+        train, test = (sorted(r.seq for r in part.collect()) for part in split_jobs.fold_sets(spark, str(tmp_path), i))
+        plan = split_jobs.fold_sets(spark, str(tmp_path), i)[1]._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(fold" in plan
+        assert test == sorted(folds.seq[folds.fold == i]) and train == sorted(folds.seq[folds.fold != i])
+
+
+def test_written_holdout(spark, sf_small, tmp_path):
+    rows = split_jobs.holdout_per_user(spark, sf_small, out_dir=str(tmp_path)).toPandas()
+    for part in ("train", "test"):
+        written = spark.read.parquet(f"{tmp_path}/{part}").toPandas()
+        assert set(written.split) == {part}
+        assert set(zip(written.user_id, written.seq)) == set(map(tuple, rows[rows.split == part][["user_id", "seq"]].values))

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -152,3 +153,29 @@ def test_complete_mode_to_named_memory_sink(spark, sf_small):
     run_to_end(publish_complete(status_counts(lines), None, ck, name="status_live", sink="memory"))
     total = spark.sql("SELECT sum(n) AS t FROM status_live").first().t
     assert total == spark.read.parquet(f"{sf_small}/access_log.parquet").count()
+
+
+# made-up log lines, one of them empty, for the test
+RAW = ['h - - [02/Mar/2026:10:00:00 +0000] "GET /é HTTP/1.1" 200 1', "", 'h - - [cut', RAW_OK := 'x - - [x] "GET /a" 404 -']
+
+
+def test_raw_files_counted_once_across_restarts(spark, tmp_path):
+    folder, out = tmp_path / "logs", str(tmp_path / "out")
+    folder.mkdir()
+    (folder / "a.log").write_text("\n".join(RAW) + "\n", encoding="utf-8")
+    first = streams.log_files_status(spark, str(folder), out).collect()
+    assert sorted(map(tuple, first), key=str) == [(200, 1), (404, 1), (None, 2)]
+    (folder / "b.log").write_text(f"{RAW_OK}\n{RAW_OK}\n")
+    second = streams.log_files_status(spark, str(folder), out).collect()
+    assert sorted(map(tuple, second), key=str) == [(200, 1), (404, 3), (None, 2)]
+
+
+def test_urls_by_the_clock_of_the_run(spark, tmp_path):
+    (tmp_path / "a.log").write_text("\n".join(RAW + [RAW_OK]) + "\n", encoding="utf-8")
+    began = dt.datetime.now(dt.timezone.utc).timestamp()
+    rows = streams.top_urls_by_clock(spark, str(tmp_path)).collect()
+    ended = dt.datetime.now(dt.timezone.utc).timestamp()
+    assert [r.n for r in rows] == [2] * 6 + [1] * 3  # three windows for each of /a, no endpoint, and /é
+    for r in rows:
+        start, end = (t.replace(tzinfo=dt.timezone.utc).timestamp() for t in (r.window_start, r.window_end))
+        assert end - start == 30 and start % 10 == 0 and start <= ended and end > began
