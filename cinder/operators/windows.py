@@ -1,8 +1,8 @@
-"""Counts in sliding time windows and gap-based sessions, batch or streaming."""
+"""Counts in sliding time windows, gap-based sessions and records so far, batch or streaming."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinder.operators.ranking import top_k_per_group
@@ -77,3 +77,25 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int = 1800,
     numbered = flagged.join(offsets, [key, "_b"]).select(
         key, "_us", (F.col("_off") + F.col("_within")).cast("int").alias("session"))
     return rows.join(numbered, [key, "_us"]).drop("_us", "_b")
+
+
+def record_before(df: DataFrame, key: str, time_col: str, value: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """(key, time, n_before, sum_before): what a key's rows with a strictly smaller time amount to.
+
+    One row per key and distinct time, so rows of the same instant do not see each other. As in :func:`sessions`, no
+    window runs over a whole key: times are added up within a bucket, and earlier buckets come from a window
+    over one row per key and bucket. A key that holds a large share of all rows is thus the work of many tasks.
+    """
+    bucket = F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000))
+    times = (df.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+             .withColumn("_b", bucket))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (times.groupBy(key, "_b").agg(F.sum("_n").alias("_bn"), F.sum("_s").alias("_bs"))
+               .select(key, "_b", F.sum("_bn").over(earlier).alias("_cn"), F.sum("_bs").over(earlier).alias("_cs")))
+    in_bucket = Window.partitionBy(key, "_b").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(part: str, carry: str) -> Column:
+        return F.coalesce(F.sum(part).over(in_bucket), F.lit(0)) + F.coalesce(carry, F.lit(0))
+
+    return times.join(carried, [key, "_b"]).select(
+        key, time_col, total("_n", "_cn").alias("n_before"), total("_s", "_cs").alias("sum_before"))

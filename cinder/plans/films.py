@@ -12,6 +12,7 @@ from cinder.operators.dimensions import (attach, clean_ratings, film_dimension,
 from cinder.operators.merge import merge_batch, read_current
 from cinder.operators.ranking import top_k
 from cinder.operators.relational import approx_distinct_by_key, histogram
+from cinder.operators.windows import record_before
 from cinder.session import work_path
 from cinder.sources.sinks import write_and_reload, write_table
 from cinder.sources.tables import RATINGS, read_table
@@ -260,3 +261,29 @@ SELECT item_id, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) A
        count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM c GROUP BY 1, 2 ORDER BY item_id, month
 """
+
+
+def rating_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean rating with the film's and the user's number of ratings and mean just before it.
+
+    Models can train on these columns without seeing the future: only ratings of an earlier instant count.
+    """
+    base = work_path(spark, "rating_context")
+    rows = write_and_reload(clean_ratings(read_table(spark, data_dir, "ratings")), base)
+    for key, name in (("item_id", "film"), ("user_id", "user")):
+        before = record_before(rows.select(key, "rated_at", "rating"), key, "rated_at", "rating")
+        mean = F.when(F.col("n_before") > 0, F.col("sum_before") / F.col("n_before"))
+        rows = rows.join(before, [key, "rated_at"]).withColumns(
+            {f"{name}_n_before": F.col("n_before"), f"{name}_mean_before": mean}).drop("n_before", "sum_before")
+    return rows.select("user_id", "item_id", "rating", "rated_at", "film_n_before", "film_mean_before",
+                       "user_n_before", "user_mean_before")
+
+
+_EARLIER = "ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+
+RATING_CONTEXT_SQL = f"""
+SELECT user_id, item_id, rating, rated_at, count(*) OVER film AS film_n_before, avg(rating) OVER film AS film_mean_before,
+       count(*) OVER person AS user_n_before, avg(rating) OVER person AS user_mean_before
+FROM ({_CLEAN})
+WINDOW film AS (PARTITION BY item_id {_EARLIER}), person AS (PARTITION BY user_id {_EARLIER})
+"""

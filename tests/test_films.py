@@ -1,3 +1,6 @@
+import datetime as dt
+
+from cinder.operators.windows import record_before
 from cinder.plans import films, similarity
 
 
@@ -127,3 +130,18 @@ def test_similar_films_same_genre(compare, spark, sf_small):
                   ordered=True, rtol=0)
     assert got["rank"].tolist() == list(range(1, len(got) + 1))
     assert got["score"].is_monotonic_decreasing
+
+
+def test_rating_context(compare, compare_odd):
+    for run in (compare, compare_odd):
+        got = run(films.rating_context, films.RATING_CONTEXT_SQL)
+        assert (got.film_n_before == 0).any() and (got.film_mean_before.isna() == (got.film_n_before == 0)).all()
+
+
+def test_record_before_ignores_the_same_instant_and_crosses_buckets(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [(1, day, 4.0), (1, day, 2.0), (1, day + dt.timedelta(seconds=1), 5.0), (1, day + dt.timedelta(days=40), 1.0),
+            (2, day - dt.timedelta(days=1), 3.0)]
+    table = spark.createDataFrame(rows, "k long, at timestamp, v double")
+    found = {(r.k, r["at"]): (r.n_before, r.sum_before) for r in record_before(table, "k", "at", "v").collect()}
+    assert found == {(1, rows[0][1]): (0, 0.0), (1, rows[2][1]): (2, 6.0), (1, rows[3][1]): (3, 11.0), (2, rows[4][1]): (0, 0.0)}
