@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinder.session import checkpoint_root
 
 MAX_DEPTH = 10
+BROADCAST_VERTICES = 1_000_000
 
 
 def edge_listings(appearances: DataFrame) -> DataFrame:
@@ -44,8 +45,7 @@ def adjacency(edges: DataFrame, with_counts: bool = False) -> DataFrame:
 
     It keeps the balanced (src, dst) partitioning of its aggregation rather than being
     clustered by ``src``: a hub's out-edges then spread over many partitions. Each level
-    joins the frontier on ``src``; adaptive execution broadcasts a frontier whose measured
-    size is small, and otherwise shuffles both sides and splits skewed partitions.
+    joins the frontier on ``src``, and only a frontier too large to broadcast shuffles the edges.
     """
     cols = ["src", "dst", "n_listed"] if with_counts else ["src", "dst"]
     return edges.select(*cols).checkpoint(eager=True)
@@ -69,6 +69,11 @@ def _frontier_df(ids: DataFrame, depth: int) -> DataFrame:
     return ids.select(F.col("hero_id").cast("bigint"), F.lit(depth).cast("int").alias("distance"))
 
 
+def counted(frontier: DataFrame, vertices: int) -> DataFrame:
+    """Mark a frontier of so many vertices for broadcasting if that is safe, so that the edges stay where they are."""
+    return F.broadcast(frontier) if vertices <= BROADCAST_VERTICES else frontier
+
+
 def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
     """Breadth-first search along directed edges (src, dst) from ``source``."""
     spark = edges.sparkSession
@@ -77,17 +82,18 @@ def bfs(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Traversal:
     start = spark.createDataFrame([(source,)], "hero_id long")
     levels = [_frontier_df(start, 0)]
     visited = levels[0].select("hero_id")
-    frontier = levels[0]
+    frontier = counted(levels[0], 1)
     for depth in range(1, max_depth + 1):
         reached = (frontier.join(links, frontier["hero_id"] == links["src"])
                    .select(F.col("dst").alias("hero_id")).distinct()
                    .join(visited, "hero_id", "left_anti"))
         nxt = _frontier_df(reached, depth).checkpoint(eager=True)
-        if nxt.isEmpty():
+        found = nxt.count()
+        if not found:
             break
         levels.append(nxt)
         visited = visited.unionByName(nxt.select("hero_id"))
-        frontier = nxt
+        frontier = counted(nxt, found)
     return Traversal(levels)
 
 
@@ -106,8 +112,8 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int,
     links = adjacency(edges, with_counts=True)
     into_target = links.where(F.col("dst") == target).select("src", "n_listed")
     links = links.select("src", "dst")
-    frontier = spark.createDataFrame([(source,)], "hero_id long")
-    visited = frontier
+    visited = spark.createDataFrame([(source,)], "hero_id long")
+    frontier = counted(visited, 1)
     for depth in range(1, max_depth + 1):
         hits = (frontier.join(into_target, frontier["hero_id"] == into_target["src"])
                 .agg(F.sum("n_listed").alias("h")).first()["h"])
@@ -117,10 +123,11 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int,
                .select(F.col("dst").alias("hero_id")).distinct()
                .join(visited, "hero_id", "left_anti")
                .checkpoint(eager=True))
-        if nxt.isEmpty():
+        found = nxt.count()
+        if not found:
             break
         visited = visited.unionByName(nxt)
-        frontier = nxt
+        frontier = counted(nxt, found)
     return None, 0
 
 

@@ -41,7 +41,7 @@ def pagerank(vertices: DataFrame, links: DataFrame, damping: float = DAMPING, to
         F.array(F.lit(1.0)).alias("terms")).checkpoint(eager=True)
     block = F.pmod(F.xxhash64("dst"), _blocks()).alias("block")
     blocked = (links.join(state.select(F.col("id").alias("src"), "n_out"), "src").select("src", block, "dst")
-               .repartition("src", "block").checkpoint(eager=True))
+               .checkpoint(eager=True))
 
     error = 1.0
     while error and 2 * error / (1 - min(error, 0.5)) > tolerance:  # scaling to the sum 1 can double an error
@@ -79,7 +79,8 @@ def _next_term(state: DataFrame, blocked: DataFrame, damping: float) -> DataFram
     """Append to ``terms`` what the links make of the last one.
 
     Each vertex sends a row to every block of its links, and one to itself (block -1) that keeps what it has. So the
-    state is read once a round, and several rounds make a plan that grows no faster than their number.
+    state is read once a round, and several rounds make a plan that grows no faster than their number. The rounds of a
+    plan share one shuffle of the links.
     """
     kept = F.struct(F.lit(-1).cast("long").alias("block"), F.lit(0.0).alias("share"))
     share = F.lit(damping) * F.element_at("terms", -1) / F.col("n_out")

@@ -63,3 +63,9 @@ def test_bfs_law(spark, sf_small):
 def test_least_connected(compare, spark):
     got = compare(heroes.least_connected_heroes, heroes.LEAST_CONNECTED_HEROES_SQL, ordered=True)
     assert len(got) >= 1 and got["degree"].nunique() == 1
+
+
+def test_searches_with_frontiers_too_large_to_broadcast(compare, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_VERTICES", 3)
+    compare(heroes.bfs_distances, heroes.BFS_DISTANCES_SQL)
+    compare(heroes.degrees_of_separation, heroes.DEGREES_OF_SEPARATION_SQL)
