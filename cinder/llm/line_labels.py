@@ -4,8 +4,10 @@ Every line of a text gets one of two labels. A line's features speak for a label
 lines influence each other through transition weights; Viterbi decoding finds the likeliest
 labelling of the whole text. A text is kept when enough of its characters lie in content lines.
 
-The weights are fitted by maximum likelihood on at most ``FIT_DOCUMENTS`` documents marked good or
-bad: the lines of a good document count as content and those of a bad one as boilerplate.
+The weights are fitted on at most ``FIT_DOCUMENTS`` documents marked good or bad. Which of their lines are
+content is not marked, only that a good document is mostly content and a bad one mostly boilerplate. So the
+fit alternates: it labels all lines as the field finds likeliest within those bounds, then fits the field to
+these labels by maximum likelihood, until no label changes. A menu in a good article thus becomes boilerplate.
 
 Null and empty texts have no words, so they fail the length rule and are not kept. Without any
 marked documents the field has no evidence against a line, and only the rules decide.
@@ -28,6 +30,9 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 MIN_CONTENT_SHARE = 0.5
+FIT_TURNS = 6
+RIDGE = 1e-4
+TRANSITION_RIDGE = 0.01
 
 VERDICT_TYPE = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                 "n_repeat_words long, n_lines long, content_share double, "
@@ -139,9 +144,10 @@ def _by_position(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1][order], reach
 
 
-def viterbi(field: LineField, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The likeliest label of every line; ties go to content."""
-    gain = features @ field.weights
+def viterbi(field: LineField, features: np.ndarray, bounds: np.ndarray,
+            push: np.ndarray | float = 0.0) -> np.ndarray:
+    """The likeliest label of every line; ties go to content. ``push`` is added to what speaks for content."""
+    gain = features @ field.weights + push
     first, reach = _by_position(bounds)
     came_from = np.zeros((len(gain), 2), np.int8)
     best = np.zeros((len(first), 2))
@@ -167,18 +173,23 @@ def viterbi(field: LineField, features: np.ndarray, bounds: np.ndarray) -> np.nd
 
 
 def fit_field(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
-              steps: int = 150, rate: float = 0.1, ridge: float = 1e-3) -> LineField:
-    """Maximum-likelihood weights, by gradient steps on forward-backward expectations."""
-    field = LineField.neutral()
+              start: LineField | None = None, steps: int = 150, rate: float = 0.1) -> LineField:
+    """Maximum-likelihood weights, by gradient steps on forward-backward expectations.
+
+    Transitions are held closer to zero than weights: a line's own features decide, and its neighbours
+    settle what they leave open. The steps begin at ``start``, if given.
+    """
+    field = start or LineField.neutral()
     if not len(labels):
         return field
+    ridge = np.repeat([RIDGE, TRANSITION_RIDGE], [N_FEATURES, 4])
     first, reach = _by_position(bounds)
     inner = np.ones(len(labels), bool)
     inner[bounds[:-1][np.diff(bounds) > 0]] = False
     after = np.flatnonzero(inner)
     seen_pairs = np.zeros((2, 2))
     np.add.at(seen_pairs, (labels[after - 1], labels[after]), 1)
-    parameters = np.zeros(N_FEATURES + 4)
+    parameters = np.append(field.weights, field.transitions)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for turn in range(1, steps + 1):
         weights, moves = parameters[:N_FEATURES], parameters[N_FEATURES:].reshape(2, 2)
@@ -207,6 +218,41 @@ def fit_field(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
     return LineField(parameters[:N_FEATURES], parameters[N_FEATURES:].reshape(2, 2))
 
 
+def bounded_labels(field: LineField, features: np.ndarray, bounds: np.ndarray, characters: np.ndarray,
+                   good: np.ndarray) -> np.ndarray:
+    """The likeliest labels under which good texts are mostly content and bad ones mostly boilerplate.
+
+    Texts that break the rule are labelled again with a growing push towards their mark. The characters of a
+    text's lines decide what "mostly" is; texts that no push sets right get their mark on every line.
+    """
+    sizes = np.diff(bounds)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    towards = np.where(good == 1, 1.0, -1.0)
+    total = np.bincount(text, characters, len(sizes))
+    push = np.zeros(len(sizes))
+    for strength in (0.5, 1, 2, 4, 8, 16, 32, 64):
+        labels = viterbi(field, features, bounds, push[text])
+        balance = 2 * np.bincount(text, characters * labels, len(sizes)) - total
+        wrong = balance * towards <= 0
+        if not wrong.any():
+            break
+        push[wrong] = strength * towards[wrong]
+    return np.where(wrong[text], good[text], labels)
+
+
+def fit_marked(features: np.ndarray, bounds: np.ndarray, characters: np.ndarray, good: np.ndarray) -> LineField:
+    """Fit the field to texts of which only the mark is known, 1 for good and 0 for bad."""
+    labels = np.repeat(good, np.diff(bounds))
+    field = fit_field(features, np.arange(len(labels) + 1), labels)  # lines on their own at first
+    for _ in range(FIT_TURNS):
+        found = bounded_labels(field, features, bounds, characters, good)
+        if np.array_equal(found, labels):
+            break
+        labels = found
+        field = fit_field(features, bounds, labels, field, steps=50)
+    return field
+
+
 def learn_field(docs: DataFrame, marks: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                 good_col: str = "quality", max_documents: int = FIT_DOCUMENTS) -> LineField:
     """Fit the field on a bounded, id-hashed sample of the marked documents.
@@ -219,18 +265,22 @@ def learn_field(docs: DataFrame, marks: DataFrame, text_col: str = "text", id_co
     rows = (docs.select(F.col(id_col).alias("marked_id"), F.col(text_col).alias("text"))
             .join(F.broadcast(sample), "marked_id")
             .select("good", F.arrow_udf(_line_features, "binary")("text").alias("lines")).toPandas())
-    lines = [np.frombuffer(x, np.float32).reshape(-1, N_FEATURES) for x in rows["lines"]]
+    lines = [np.frombuffer(x, np.float32).reshape(-1, N_FEATURES + 1) for x in rows["lines"]]
     sizes = np.array([len(x) for x in lines], np.int64)
     if not len(sizes):
         return LineField.neutral()
-    return fit_field(np.concatenate(lines).astype(float), np.append(0, np.cumsum(sizes)),
-                     np.repeat(rows["good"].to_numpy().astype(np.int64), sizes))
+    table = np.concatenate(lines).astype(float)
+    return fit_marked(table[:, :-1], np.append(0, np.cumsum(sizes)), table[:, -1],
+                      rows["good"].to_numpy().astype(np.int64))
 
 
 def _line_features(texts: pa.Array) -> pa.Array:
-    return pa.array([b.features[b.bounds[i]:b.bounds[i + 1]].astype(np.float32).tobytes()
-                     for b in map(describe, text_blocks(texts)) for i in range(len(b.bounds) - 1)],
-                    pa.binary())
+    """Per text, its lines' features and, in a last column, their characters."""
+    found = []
+    for block in map(describe, text_blocks(texts)):
+        rows = np.column_stack([block.features, block.characters]).astype(np.float32)
+        found += [rows[a:b].tobytes() for a, b in zip(block.bounds[:-1], block.bounds[1:])]
+    return pa.array(found, pa.binary())
 
 
 def line_verdicts(text: Column | str, field: LineField,
