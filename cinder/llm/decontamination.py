@@ -6,8 +6,9 @@ differ in at most ``RADIUS`` bits agree in at least one block, so looking up eve
 within the radius. Those candidates are then compared exactly: the similarity of the two multisets of
 five-word shingles, sum of smaller counts over sum of larger ones, must reach ``SIMILARITY``.
 
-Only windows that share a shingle with some item are fingerprinted; no other can be similar at all.
-Case of A-Z is ignored. A document shorter than an item counts as one window. Empty and null texts, and
+Only windows with enough shingles that occur in some item are fingerprinted; no other can be similar to one.
+Long texts are worked through in slices of windows, so memory does not grow with the matches in a text.
+Case is ignored. A document shorter than an item counts as one window. Empty and null texts, and
 items without words, match nothing; items with fewer than five words are one shingle. An item whose id is
 null is looked for like any other and reported with a null id.
 """
@@ -30,6 +31,7 @@ SHINGLE = 5
 SIMILARITY = 0.75
 RADIUS = 20
 ITEMS_PER_PASS = 20_000
+SLICE_WINDOWS = 1 << 17
 _FILTER = np.uint64((1 << 20) - 1)
 
 MATCH_TYPE = "array<struct<item_id long, similarity double, start_word long, n_words long>>"
@@ -151,22 +153,31 @@ def block_matches(index: ItemIndex, block: TextBlock, similarity: float) -> dict
         text = int(block.text_of_word[group[0]])
         begin, end = block.word_bounds[text:text + 2]
         low, high = max(begin, group[0] - reach), min(end, group[-1] + reach + SHINGLE)
-        sums = _bits(words[low:high])
-        starts = np.arange(low, high)
-        starts, lengths = np.repeat(starts, len(index.lengths)), np.tile(index.lengths, len(starts))
-        whole = lengths > end - begin
-        starts, ends = np.where(whole, begin, starts), np.where(whole, end, starts + lengths)
-        inside = (ends <= high) & (starts >= low) & (
-            np.searchsorted(group, starts) < np.searchsorted(group, np.maximum(ends - SHINGLE, starts), "right"))
-        starts, ends, lengths = starts[inside], ends[inside], lengths[inside]
-        window, item = index.near(lengths, simhashes(sums, starts - low, ends - low))
-        for w, i in zip(window.tolist(), item.tolist()):
-            a, b = int(starts[w]), int(ends[w])
-            own = hashes[np.searchsorted(first, a):np.searchsorted(first, max(b - SHINGLE, a), "right")]
-            score = weighted_similarity(*index.items[i], own)
+        step = max(SLICE_WINDOWS // len(index.lengths), 1)
+        for cut in range(low, high, step):
+            starts = np.arange(cut, min(cut + step, high))
+            starts, lengths = np.repeat(starts, len(index.lengths)), np.tile(index.lengths, len(starts))
+            whole = lengths > end - begin
+            ends = np.where(whole, end, starts + lengths)
+            last = np.maximum(ends - SHINGLE, starts)
+            held = np.searchsorted(group, last, "right") - np.searchsorted(group, starts)
+            # at least so many are shared, as the item has no fewer shingles than the window
+            enough = held * (1 + similarity) >= 2 * similarity * (last - starts + 1) - 1e-6
+            inside = (ends <= high) & (~whole | (starts == begin)) & enough
+            if not inside.any():
+                continue
+            starts, ends, lengths = starts[inside], ends[inside], lengths[inside]
+            window, item = index.near(lengths, simhashes(_bits(words[cut:ends.max()]), starts - cut, ends - cut))
             best = matches.setdefault(text, {})
-            if score >= similarity and score > best.get(i, (0,))[0]:
-                best[i] = (score, a - int(begin), b - a)
+            for w, i in zip(window.tolist(), item.tolist()):
+                known = best.get(i, (0,))[0]
+                if known == 1:  # no later window is better
+                    continue
+                a, b = int(starts[w]), int(ends[w])
+                own = hashes[np.searchsorted(first, a):np.searchsorted(first, max(b - SHINGLE, a), "right")]
+                score = weighted_similarity(*index.items[i], own)
+                if score >= similarity and score > known:
+                    best[i] = (score, a - int(begin), b - a)
     return matches
 
 
@@ -184,14 +195,14 @@ def item_matches(text: Column | str, index: ItemIndex, similarity: float = SIMIL
         return pa.array(found, pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(),
                                                    "start_word": pa.int64(), "n_words": pa.int64()})))
 
-    return find(text)
+    return find(F.lower(text))
 
 
 def item_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[ItemIndex]:
     """Indexes over all items, each of about ``items_per_pass``, which bounds what executors hold."""
     passes = max(1, -(-benchmark.count() // items_per_pass))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    tables = [benchmark.where(part == i).select("item_id", "text").toArrow() for i in range(passes)]
+    tables = [benchmark.where(part == i).select("item_id", F.lower("text").alias("text")).toArrow() for i in range(passes)]
     return [ItemIndex(t["item_id"].to_pylist(), t["text"]) for t in tables]
 
 

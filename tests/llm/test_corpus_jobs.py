@@ -239,6 +239,45 @@ def test_items_are_found_and_clean_texts_left_alone():
     assert found == expected
 
 
+def test_items_in_texts_match_a_comparison_of_all_windows(spark):
+    items = [prose(n, 600 + n) for n in (4, 12, 25, 25 + 1, 40, 60)]
+    made = random.Random(4)
+    texts = [None, "", items[4] + " " + items[2], " ".join(items[3].split()[:24]), (items[1] + " ") * 30]
+    for i in range(60):
+        item = made.choice(items[1:])
+        copy = edited(item, made.choice([9, 15, 25, 40, 99]), i)
+        texts.append(f"{prose(made.randint(0, 50), i)} {copy.upper() if i % 2 else copy} {prose(made.randint(0, 50), i + 99)}")
+
+    def counted(words):
+        return collections.Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
+
+    expected = {}
+    for row, text in enumerate(texts):
+        words = SPACE.findall((text or "").lower())
+        for number, item in enumerate(items):
+            own = SPACE.findall(item.lower())
+            a, n = counted(own), len(own)
+            for start in range(max(len(words) - n, 0) + 1) if words else []:
+                b = counted(words[start:start + n])
+                score = (a & b).total() / (a | b).total()
+                if score >= 0.75 and score > expected.get((row, number), (0,))[0]:
+                    expected[row, number] = score, start
+    index, = decontamination.item_indexes(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, m.item_id): (m.similarity, m.start_word) for r in docs.select(
+        "doc_id", decontamination.item_matches("text", index).alias("m")).collect() for m in r.m}
+    assert len(expected) > 30 and found == expected
+
+
+def test_slices_of_a_long_text_give_the_same_matches(monkeypatch):
+    items = [prose(n, 800 + n) for n in (15, 30, 45)]
+    index = decontamination.ItemIndex([1, 2, 3], pa.array(items))
+    text = pa.array([" ".join(edited(items[i % 3], 14 + i, i) for i in range(40))])
+    whole, = (decontamination.block_matches(index, b, 0.75) for b in decontamination.text_blocks(text))
+    monkeypatch.setattr(decontamination, "SLICE_WINDOWS", 21)
+    assert whole[0] and [whole] == [decontamination.block_matches(index, b, 0.75) for b in decontamination.text_blocks(text)]
+
+
 def test_items_without_an_id_are_found(spark):
     items = [prose(n, 700 + n) for n in (20, 30, 40)]
     benchmark = spark.createDataFrame(list(zip([None, None, 7], items)), "item_id long, text string")
