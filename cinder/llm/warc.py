@@ -5,7 +5,8 @@ revisit record, which keeps the HTTP headers and names the response that holds t
 goes through an archive in order and holds only a small buffer: it decompresses step by step, takes each
 record's length from its headers, and recomputes the digests. Damaged or cut archives raise an error.
 
-A null payload is empty. Repeated rows (same page, same payload) are each written as a response.
+A null payload is empty. Repeated rows (same page, same payload) are each written alike. A page without an
+id is always a response, and no other page refers to it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinder.llm.components import sized, stored
 from cinder.llm.shared import create_file, open_file
 from cinder.llm.tables import read_table
 from cinder.session import work_path
@@ -39,14 +41,15 @@ def _digest(hashed: bytes) -> str:
     return b32encode(hashed).decode()
 
 
-def build_record(page_id: int, url: str, payload: bytes, date: str, refers_to: int | None = None) -> bytes:
+def build_record(page_id: int | None, url: str, payload: bytes, date: str, refers_to: int | None = None) -> bytes:
     """One record as a gzip member; with ``refers_to`` it is a revisit without the payload."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http + (payload if refers_to is None else b"")
     kind = "response" if refers_to is None else "revisit"
     uri = "".join(c if c > " " and c != "\x7f" else f"%{ord(c):02X}" for c in url)
-    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{PAGE_URN}{page_id}>", f"WARC-Date: {date}",
+    name = "" if page_id is None else page_id
+    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{PAGE_URN}{name}>", f"WARC-Date: {date}",
              f"WARC-Target-URI: {uri}", f"WARC-Payload-Digest: sha1:{_digest(sha1(payload).digest())}",
              f"WARC-Block-Digest: sha1:{_digest(sha1(block).digest())}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -129,7 +132,8 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
                 is_response and (payload_digest != _digest(body.digest()) or stored != stated)):
             raise ValueError(f"wrong digest or length in {fields['warc-record-id']}")
         refers_to = fields.get("warc-refers-to")
-        yield {"page_id": int(fields["warc-record-id"][1:-1].removeprefix(PAGE_URN)),
+        name = fields["warc-record-id"][1:-1].removeprefix(PAGE_URN)
+        yield {"page_id": int(name) if name else None,
                "url": fields["warc-target-uri"], "payload_bytes": stated, "payload_digest": payload_digest,
                "record_type": fields["warc-type"],
                "refers_to": int(refers_to[1:-1].removeprefix(PAGE_URN)) if refers_to else None}
@@ -140,14 +144,18 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     """Write every page (page_id, url, html) below ``folder``; returns the list of archives.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest page_id is the response.
+    Payloads are compared by their digests alone, so the pages themselves stay where they are read unless
+    there are more revisits than fit a broadcast; then they are dealt by page_id.
     Each attempt of a task writes its own archive, and the list names those of finished tasks.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     hashed = pages.select(F.col("page_id").cast("long"), F.coalesce(F.col("url"), F.lit("")).alias("url"),
                           payload.alias("html"), F.sha1(payload.cast("binary")).alias("payload_key"))
-    shared = (hashed.where(F.octet_length("html") >= min_revisit_bytes)
-              .groupBy("payload_key").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
+    digests = stored(hashed.where(F.octet_length("html") >= min_revisit_bytes)
+                     .select("page_id", "payload_key"), "payload-digests")
+    firsts = (digests.groupBy("payload_key").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
               .where("pages > 1").select("payload_key", "first_page"))
+    revisits = stored(digests.join(sized(firsts), "payload_key").where("page_id <> first_page").distinct(), "revisits")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/warc/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
@@ -157,11 +165,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
                 for page_id, url, html, first in zip(*batch.columns):
                     page_id, first = page_id.as_py(), first.as_py()
                     out.write(build_record(page_id, url.as_py(), html.as_buffer().to_pybytes(), date,
-                                           None if first in (None, page_id) else first))
+                                           first))
                     records += 1
         yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
-    (hashed.join(shared, "payload_key", "left").select("page_id", "url", "html", "first_page")
+    (hashed.join(sized(revisits), ["page_id", "payload_key"], "left").select("page_id", "url", "html", "first_page")
      .mapInArrow(write, ARCHIVE_TYPE).where("records > 0").write.parquet(f"{folder}/archives"))
     return pages.sparkSession.read.schema(ARCHIVE_TYPE).parquet(f"{folder}/archives")
 

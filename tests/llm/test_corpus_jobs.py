@@ -1,5 +1,6 @@
 """The corpus jobs against brute-force versions, on rows made up for these tests."""
 
+import base64
 import collections
 import hashlib
 import itertools
@@ -239,6 +240,24 @@ def test_items_are_found_and_clean_texts_left_alone():
     assert found == expected
 
 
+def test_pages_refer_to_the_first_of_their_payload(spark, tmp_path):
+    rows = [(9, "http://a.org/", "same"), (3, "http://b.org/", "same"), (3, "http://b.org/", "same"), (3, "http://b.org/", "other"),
+            (None, "http://c.org/", "same"), (None, None, "alone"), (8, None, None), (7, "", ""), (5, "http://d.org/é x", "é" * 70000),
+            *[(i, "http://hot.org/", "hot") for i in range(100, 160)]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    expected = []
+    for page, _, html in rows:
+        payload = (html or "").encode()
+        first = min(p for p, _, other in rows if (other or "") == (html or "") and p is not None) if html != "alone" else None
+        again = page is not None and page != first
+        expected.append((page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                         "revisit" if again else "response", first if again else None))
+    for folder, table, wanted in (("some", pages, expected), ("none", pages.limit(0), [])):
+        found = warc.read_archives(warc.write_archives(table, f"{tmp_path}/{folder}", "2026-01-01T00:00:00Z"))
+        found = found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(wanted, key=str)
+
+
 def test_items_in_texts_match_a_comparison_of_all_windows(spark):
     items = [prose(n, 600 + n) for n in (4, 12, 25, 25 + 1, 40, 60)]
     made = random.Random(4)
