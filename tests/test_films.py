@@ -145,3 +145,14 @@ def test_record_before_ignores_the_same_instant_and_crosses_buckets(spark):
     table = spark.createDataFrame(rows, "k long, at timestamp, v double")
     found = {(r.k, r["at"]): (r.n_before, r.sum_before) for r in record_before(table, "k", "at", "v").collect()}
     assert found == {(1, rows[0][1]): (0, 0.0), (1, rows[2][1]): (2, 6.0), (1, rows[3][1]): (3, 11.0), (2, rows[4][1]): (0, 0.0)}
+
+
+def test_pairs_of_films_are_summed_in_cells(spark, monkeypatch):
+    from cinder.operators.similarity import item_similarities
+    ratings = spark.range(2000).selectExpr("id % 40 AS user_id", "id DIV 40 AS item_id", "CAST(id % 9 AS DOUBLE) / 2 AS rating")
+    few = item_similarities(ratings)
+    monkeypatch.setattr("cinder.operators.similarity.PAIRS_PER_CELL", 1000)
+    many = item_similarities(ratings)
+    assert few.count() == many.count() == 50 * 49 // 2 and few.exceptAll(many).count() == 0
+    assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()  # more pairs get more tasks, not larger ones
+    assert "hashpartitioning(item_a" not in many._jdf.queryExecution().executedPlan().toString()
