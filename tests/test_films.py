@@ -156,3 +156,11 @@ def test_pairs_of_films_are_summed_in_cells(spark, monkeypatch):
     assert few.count() == many.count() == 50 * 49 // 2 and few.exceptAll(many).count() == 0
     assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()  # more pairs get more tasks, not larger ones
     assert "hashpartitioning(item_a" not in many._jdf.queryExecution().executedPlan().toString()
+
+
+def test_both_directions_come_from_one_pass(spark):
+    from cinder.operators.similarity import neighbours
+    sims = spark.createDataFrame([(1, 2, 0.99, 60)], "item_a long, item_b long, score double, strength long")
+    both = neighbours(sims)
+    assert sorted(r[:2] for r in both.collect()) == [(1, 2), (2, 1)]
+    assert "Union" not in both._jdf.queryExecution().executedPlan().toString()
