@@ -5,13 +5,13 @@ All such links are found, and no pair is formed inside a group of copies:
 
 1. Documents with equal sets are one class; its smallest doc_id stands for all.
 2. Min-hashes bring similar classes together. Each is compared with the one of its bucket that meets most
-   others, usually the original of the copies. The links found join them into groups, which are cut into
-   blocks of about ``BLOCK_MEMBERS``.
-3. The matrix holds which shingles occur in which block. If two sets are 75 % alike, the rarest quarter of
-   either holds a shingle of the other, so those shingles suffice. The first one that two blocks have in
-   common bounds the overlap of their members; only blocks whose bound is high enough are opened.
-4. Pairs with opened members must pass a bound on their difference, read from short parity bitmaps. What
-   is left is compared shingle by shingle.
+   others, usually the original of the copies. The links found join them into groups.
+3. The matrix holds which shingles occur in which group, by set size and place of the shingle. If two sets are
+   75 % alike, the rarest quarter of either holds a shingle of the other, so those shingles suffice. The first
+   one that two sets have in common bounds their overlap; only members of cells whose bound is high enough for
+   their two sizes are paired, so copies edited a little too much to link cost nothing.
+4. Pairs must pass a bound on their difference, read from short parity bitmaps. What is left is compared
+   shingle by shingle.
 
 "Rarest" means an order that all documents share: shingles frequent in the corpus come last. Any order gives
 the same links; this one keeps passages that many documents quote from making candidates.
@@ -33,10 +33,11 @@ from cinder.llm.tables import read_table
 from cinder.llm.textblock import mix, text_blocks
 
 PERCENT = 75
-BLOCK_MEMBERS = 64
 MIN_HASHES = 8
+EQUAL_HASHES = 2
 FREQUENT_SHINGLES = 1 << 18
 SEEN_TOGETHER = 3
+CELL = ["shingle", "group_id", "n_shingles", "bound"]
 
 _SALTS = mix(np.arange(7, 7 + MIN_HASHES, dtype=np.uint64)) | np.uint64(1)
 SET_TYPE = ("n_shingles long, set_low long, set_high long, min_hashes array<long>, "
@@ -160,53 +161,39 @@ def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Dat
             .where(link("text_a", "text_b")).select("a", "b"))
 
 
-def group_blocks(groups: DataFrame) -> DataFrame:
-    """The block of each linked class within its group: doc_id, group_id, block_id."""
-    sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
-    cut = groups.join(sizes, "component_id").withColumn(
-        "cut", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_MEMBERS)))
-    names = cut.groupBy("component_id", "cut").agg(F.min("id").alias("block_id"))
-    return cut.join(names, ["component_id", "cut"]).select(
-        F.col("id").alias("doc_id"), F.col("component_id").alias("group_id"), "block_id")
+def shingle_rows(members: DataFrame) -> DataFrame:
+    """The rare shingles of documents: doc_id, shingle, group_id, n_shingles, bound.
 
-
-def shingle_matrix(alone: DataFrame, linked: DataFrame) -> DataFrame:
-    """The rare shingles of each block that another group has too: shingle, group_id, block_id, bound.
-
-    ``bound`` is the most shingles that a member holding this one as its first can share with anyone.
-    Linked members of a block are combined first, so copies add no rows.
+    ``bound`` is the most shingles that a document can share with one that first meets it in this shingle.
     """
-    columns = ["shingle", "group_id", "block_id"]
+    return members.select("doc_id", "group_id", "n_shingles", F.posexplode("rare").alias("place", "shingle")).select(
+        "doc_id", *CELL[:-1], (F.col("n_shingles") - F.col("place")).alias("bound"))
 
-    def rows(members: DataFrame) -> DataFrame:
-        return members.select("group_id", "block_id", "n_shingles", F.posexplode("rare").alias("place", "shingle")) \
-            .select(*columns, (F.col("n_shingles") - F.col("place")).alias("bound"))
 
-    matrix = rows(alone).unionAll(rows(linked).groupBy(*columns).agg(F.max("bound").alias("bound")))
+def shingle_matrix(alone: DataFrame, linked: DataFrame) -> DataFrame:
+    """The cells of rare shingles that another group has too. Linked documents with equal cells make one row."""
+    matrix = shingle_rows(alone).select(*CELL).unionAll(shingle_rows(linked).select(*CELL).distinct())
     same = Window.partitionBy("shingle")
     return stored(matrix.withColumn("low", F.min("group_id").over(same))
                   .withColumn("high", F.max("group_id").over(same))
-                  .where("low < high").select(*columns, "bound"), "shingle-matrix")
+                  .where("low < high").select(*CELL), "shingle-matrix")
 
 
-def opened_members(matrix: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes from blocks of different groups that may share enough shingles."""
-    def sizes_fit(small: str, large: str) -> str:
-        return f"100 * {large} >= {PERCENT} * {small}"
+def candidate_pairs(matrix: DataFrame, linked: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes from different groups that may share enough shingles; a is not the larger.
 
-    sizes = members.groupBy("block_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    left, right = ([F.col(c).alias(f"{c}_{side}") for c in ("group_id", "block_id", "bound")] for side in "ab")
-    met = (matrix.select("shingle", *left).join(matrix.select("shingle", *right), "shingle")
-           .where("group_id_a < group_id_b").groupBy("block_id_a", "block_id_b")
-           .agg(F.max(F.least("bound_a", "bound_b")).alias("bound")))
-    for side in "ab":
-        met = met.join(sizes.select(*[F.col(c).alias(f"{c}_{side}") for c in sizes.columns]), f"block_id_{side}")
-    opened = met.where(sizes_fit("least_a", "most_b")).where(sizes_fit("least_b", "most_a")).where(
-        f"(100 + {PERCENT}) * bound >= {PERCENT} * (least_a + least_b)").select("block_id_a", "block_id_b")
+    The smaller set must meet the other early, so only the first of its rare shingles are looked up.
+    """
+    small, large = (matrix.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in CELL[1:]]) for side in "ab")
+    met = small.where(f"(100 + {PERCENT}) * bound_a >= 2 * {PERCENT} * n_shingles_a").join(large, "shingle").where(
+        "group_id_a <> group_id_b AND (n_shingles_a < n_shingles_b"
+        " OR n_shingles_a = n_shingles_b AND group_id_a < group_id_b)"
+        f" AND (100 + {PERCENT}) * least(bound_a, bound_b) >= {PERCENT} * (n_shingles_a + n_shingles_b)")
+    rows = shingle_rows(linked)
     for side in "ab":
-        opened = opened.join(members.select(F.col("block_id").alias(f"block_id_{side}"), F.col("doc_id").alias(side),
-                                            F.col("n_shingles").alias(f"size_{side}")), f"block_id_{side}")
-    return opened.where(sizes_fit("size_a", "size_b")).where(sizes_fit("size_b", "size_a")).select("a", "b")
+        members = rows.select(F.col("doc_id").alias(side), "shingle", *[F.col(c).alias(f"{c}_{side}") for c in CELL[1:]])
+        met = met.join(members, members.columns[1:], "left")
+    return met.select(*[F.coalesce(side, f"group_id_{side}").alias(side) for side in "ab"]).distinct()
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -228,17 +215,16 @@ def similar_components(docs: DataFrame) -> DataFrame:
                .select("turn", "low", (-F.col("first.doc")).alias("b")))
     near = (buckets.join(leaders, ["turn", "low"]).where("doc_id <> b")
             .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("equal"))
-            .where(f"equal >= {MIN_HASHES // 2}").select("a", "b"))
+            .where(f"equal >= {EQUAL_HASHES}").select("a", "b"))
     links = stored(verified_links(near, classes, docs), "similar-links")
     groups = stored(connected_components(links), "similar-groups")
 
-    linked = stored(group_blocks(groups), "similar-blocks")
-    others = linked.select("doc_id").unionAll(copies)
+    others = groups.select("id").unionAll(copies)
     members = sets.select("doc_id", "n_shingles", "rare").where("n_shingles > 0")
-    alone = members.join(sized(others), "doc_id", "left_anti").withColumns(
-        {"group_id": F.col("doc_id"), "block_id": F.col("doc_id")})
-    placed = members.join(sized(linked), "doc_id")
-    pairs = opened_members(shingle_matrix(alone, placed), alone.unionByName(placed).drop("rare"))
+    alone = members.join(sized(others.withColumnRenamed("id", "doc_id")), "doc_id", "left_anti").withColumn(
+        "group_id", F.col("doc_id"))
+    linked = stored(members.join(sized(groups.toDF("doc_id", "group_id")), "doc_id"), "linked-sets")
+    pairs = candidate_pairs(shingle_matrix(alone, linked), linked)
     more = stored(verified_links(pairs, classes, docs), "similar-links")
 
     joined = connected_components(links.unionAll(more)).withColumnRenamed("id", "class_id")

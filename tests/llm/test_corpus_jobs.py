@@ -59,6 +59,31 @@ def test_similar_components_match_all_pairs(docs):
     assert similarity.similar_components(docs.limit(0)).count() == 0
 
 
+def test_near_copies_below_the_limit_are_not_paired_with_each_other(spark, monkeypatch):
+    base = prose(150, 60).split()
+
+    def copy(edits, seed):  # each edit from the sixth word on changes five shingles, one of the second word two
+        words = list(base)
+        for place in [*random.Random(seed).sample(range(10, 140, 6), edits), *[1] * (edits == 4)]:
+            words[place] = f"edit{seed}x{place}"
+        return words[4:] if seed % 40 == 1 else words
+
+    texts = [" ".join(words) for words in [base, *[copy(i % 4, i) for i in range(1, 400)],
+                                           *[copy(4, i * 40) for i in range(400, 700)]]]
+    compared = []
+    verify = similarity.verified_links
+
+    def counted(pairs, *tables):
+        compared.append(pairs.count())
+        return verify(pairs, *tables)
+
+    monkeypatch.setattr(similarity, "verified_links", counted)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(similarity.similar_components(rows).select("doc_id", "component_id").collect())
+    assert found == {i: 0 if i < 400 else i for i in range(700)}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_repeated_passages_match_every_window(docs):
     raw = {i * 3 + 1: (text or "").encode() for i, text in enumerate(TEXTS)}
     windows = collections.Counter(t[a:a + 200] for t in raw.values() for a in range(len(t) - 199))
