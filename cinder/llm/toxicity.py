@@ -85,23 +85,33 @@ def sentence_logits(model: SentenceModel, block: TextBlock) -> tuple[np.ndarray,
     return first, text, logits
 
 
+def tally(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct fingerprints and how often each occurred, with ``more`` occurrences added."""
+    added, times = np.unique(more, return_counts=True)
+    both, which = np.unique(np.concatenate([keys, added]), return_inverse=True)
+    total = np.zeros(len(both), np.int64)
+    np.add.at(total, which, np.concatenate([counts, times]))
+    return both, total
+
+
 def fit_sentences(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: float = 0.2,
                   ridge: float = 1e-4) -> SentenceModel:
-    """Fit weights by gradient steps on the document likelihood under noisy-or."""
+    """Fit weights by gradient steps on the document likelihood under noisy-or.
+
+    Texts are read block by block, twice, so that only one block's fingerprints are in memory.
+    """
     none = SentenceModel(np.empty(0, np.uint64), np.empty(0))
     if not toxic.any():
         return none
-    blocks = list(text_blocks(texts))
-    seen: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for block in blocks:
+    seen = {label: (np.empty(0, np.uint64), np.empty(0, np.int64)) for label in (True, False)}
+    for block in text_blocks(texts):
         is_toxic = toxic[block.first_row:block.first_row + block.size]
         for hashes in evidence(block):
             first, _ = first_in_text(block.text_of_word, hashes)
             for label in (True, False):
-                seen[label].append(hashes[first & (is_toxic[block.text_of_word] == label)])
-    keys, counts = np.unique(np.concatenate(seen[True]), return_counts=True)
+                seen[label] = tally(*seen[label], hashes[first & (is_toxic[block.text_of_word] == label)])
+    (keys, counts), (other, other_counts) = seen[True], seen[False]
     keys, counts = keys[counts >= MIN_DOCUMENTS], counts[counts >= MIN_DOCUMENTS]
-    other, other_counts = np.unique(np.concatenate(seen[False]), return_counts=True)
     index = np.minimum(np.searchsorted(other, keys), max(len(other) - 1, 0))
     elsewhere = np.where(other[index] == keys, other_counts[index], 0) if len(other) else np.zeros(len(keys))
     lift = (counts / toxic.sum()) / ((elsewhere + 0.5) / max((~toxic).sum(), 1))
@@ -112,7 +122,7 @@ def fit_sentences(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: fl
 
     owners, known, texts_of = [], [], []
     total = 0
-    for block in blocks:
+    for block in text_blocks(texts):
         first, text = sentences(block)
         for hashes in evidence(block) if len(first) else []:
             words, found = model.lookup(hashes)

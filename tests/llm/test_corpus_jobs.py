@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from datetime import datetime
 
@@ -358,3 +359,16 @@ def test_toxic_sentences_are_learned_from_documents(spark):
     assert ((np.array(scores[:100]) >= 0.5) == toxic[300:]).mean() > 0.97 and scores[100:] == [0, 0]
     found = toxicity.offending_sentences(rows, model).collect()
     assert found and all("zorgblat" in r.sentence for r in found)
+
+
+def test_fitting_toxicity_needs_little_more_memory_than_the_texts():
+    texts = pa.array([f"{prose(700, i)} {'vileword' if i % 3 == 0 else 'fine'}" for i in range(1200)])
+    toxic = np.arange(1200) % 3 == 0
+    tracemalloc.start()
+    try:
+        model = toxicity.fit_sentences(texts, toxic)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.keys)
+    assert peak < 8 * texts.nbytes
