@@ -2,7 +2,8 @@
 
 A byte-pair tokenizer first splits a text into pretokens and encodes each on its own. Cutting a text
 where such a split always falls therefore changes no id, and lets every worker process remember the
-ids of the pieces it has met.
+ids of the pieces it meets again. Worker processes live on after a job, and so does what they remember:
+pieces met only once and very long ones are not kept.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.;:!?)])"
 SPACED_PIECES = re.compile(f" ?{WORD}| ?[^{SPACE}]+|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
 #: A vocabulary that drops white space needs the words alone.
 WORD_PIECES = re.compile(f"{WORD}|[^{SPACE}]+")
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 150_000
+REMEMBERED_LENGTH = 64
+_MARKS = 1 << 21
 
 _encoders: dict[tuple[str, str], TextEncoder] = {}
 
@@ -37,6 +40,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.pieces = pieces
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(_MARKS)  # by hash: was such a piece met before
 
     def encode(self, texts: Iterable[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers, followed by ``end_id``."""
@@ -49,11 +53,17 @@ class TextEncoder:
                 encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
             ids.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)) + end, "<u4"))
-            if len(self.known) > REMEMBERED_PIECES:  # frequent pieces came early and stay
-                for piece in new:
-                    del self.known[piece]
+            self._forget(new)
         return ids
 
+    def _forget(self, new: list[str]) -> None:
+        """Drop new pieces that are long or met for the first time, and all once the memory is full."""
+        for piece in new:
+            mark = hash(piece) % _MARKS
+            if not self.met[mark] or len(piece) > REMEMBERED_LENGTH or len(self.known) > REMEMBERED_PIECES:
+                del self.known[piece]
+                self.met[mark] = 1
+
 
 def text_encoder(path: str, pieces: re.Pattern[str]) -> TextEncoder:
     """The worker process's encoder for a tokenizer file, loaded at its first use."""

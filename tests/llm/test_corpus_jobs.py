@@ -114,6 +114,21 @@ def test_encoder_equals_tokenizer(name, pieces):
     assert [f.tolist() for f in found] == [e.ids + [7] for e in plain.encode_batch(odd, add_special_tokens=False)]
 
 
+def test_encoder_remembers_only_short_pieces_that_come_again(monkeypatch):
+    encoder = encoding.TextEncoder(encoding.tokenizer_path("byte_bpe_50k.json"), encoding.SPACED_PIECES)
+    once = [" ".join(f"w{i * 50 + j}" for j in range(50)) for i in range(100)]
+    first = encoder.encode([*once, "again " + "y" * 5000] * 2, 1)
+    assert {len(x) for x in encoder.known} <= set(range(65)) and " w77" in encoder.known
+    assert [x.tolist() for x in first[:101]] == [x.tolist() for x in first[101:]]
+    kept = len(encoder.known)
+    monkeypatch.setattr(encoding, "REMEMBERED_PIECES", kept)
+    encoder.encode([x.replace("w", "v") for x in once] * 3, 1)
+    assert len(encoder.known) == kept
+    fresh = encoding.TextEncoder(encoding.tokenizer_path("byte_bpe_50k.json"), encoding.SPACED_PIECES)
+    fresh.encode(once, 1)
+    assert len(fresh.known) < 100  # a few share a mark with another piece
+
+
 def test_packing_keeps_every_token_once(docs):
     path = encoding.tokenizer_path("byte_bpe_50k.json")
     ids = dict(zip((i * 3 + 1 for i in range(len(TEXTS))),
