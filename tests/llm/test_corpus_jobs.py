@@ -9,6 +9,7 @@ import re
 import tracemalloc
 import zlib
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,23 @@ def test_encoder_equals_tokenizer(name, pieces):
     assert [f.tolist() for f in found] == [e.ids + [7] for e in plain.encode_batch(odd, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name,pieces", [("byte_bpe_50k.json", encoding.SPACED_PIECES),
+                                         ("word_bpe_49k.json", encoding.WORD_PIECES)])
+def test_plain_words_are_encoded_by_the_model_alone(name, pieces):
+    encoder = encoding.TextEncoder(encoding.tokenizer_path(name), pieces)
+    whole, split = encoder.tokenizer, []
+
+    def encode_batch_fast(texts, **options):
+        split.extend(texts)
+        return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=encode_batch_fast)
+    text = "Tea it's L'été-Straße <ÀÿÖ> naïve_Øre&&& e\u0301te\u0301 Teas ΣΑΣ\nend"
+    found = encoder.encode([text], 7)[0].tolist()
+    assert found == [*whole.encode(text, add_special_tokens=False).ids, 7]
+    assert not {"Tea", " it", " L", " naïve", " Teas", "it", "L", "naïve", "Teas"} & set(split)
+
+
 def test_encoder_remembers_only_short_pieces_that_come_again(monkeypatch):
     encoder = encoding.TextEncoder(encoding.tokenizer_path("byte_bpe_50k.json"), encoding.SPACED_PIECES)
     once = [" ".join(f"w{i * 50 + j}" for j in range(50)) for i in range(100)]
