@@ -6,15 +6,15 @@ a sentence for a small penalty, and inside a sentence, every few tokens, for a l
 
     cost(i) = penalty(i) + min over j, i - length <= j < i, of cost(j) + length - (i - j)
 
-The minimum runs over a sliding window of cost(j) + j, which a monotone queue keeps at its front, so
-the work is linear in the number of possible cuts.
+The minimum runs over a sliding window of cost(j) + j. That value grows by at least ``length`` with every
+window, so many neighbouring cuts find their minimum among places that are already settled, and NumPy works
+them out together.
 
 An empty or null text still holds its end token. Equal documents are packed as often as they occur.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -43,25 +43,28 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[
     ``places`` are the allowed cuts in ascending order; no two neighbours, nor 0 and the first, may be
     more than ``length`` apart.
     """
-    costs, origin = [0], [0]
-    spots = [0, *places.tolist()]
-    queue = deque([0])
-    values = [0]
-    for i, (place, penalty) in enumerate(zip(spots[1:], penalties.tolist()), 1):
-        while spots[queue[0]] < place - length:
-            queue.popleft()
-        best = queue[0]
-        value = values[best] + length + penalty
-        origin.append(best)
-        costs.append(value - place)
-        values.append(value)
-        while queue and values[queue[-1]] >= value:
-            queue.pop()
-        queue.append(i)
+    spots = np.append(0, places)
+    count = len(spots)
+    steps = np.append(0, penalties) + length
+    earliest = np.searchsorted(spots, spots - length)  # where the longest window that ends here begins
+    values = np.zeros(count, np.int64)
+    origin = np.zeros(count, np.int64)
+    i = 1
+    while i < count:
+        first = earliest[i]
+        # the smallest value from each settled place on, the last place among equals
+        best = np.minimum.accumulate((values[first:i] * count - np.arange(first, i))[::-1])[::-1]
+        # places settled from here on have at least this value
+        later = values[-best[0] % count] + length
+        below = first + np.searchsorted(best, (later - 1) * count, "right")
+        end = i + np.searchsorted(earliest[i:], below)
+        origin[i:end] = -best[earliest[i:end] - first] % count
+        values[i:end] = values[origin[i:end]] + steps[i:end]
+        i = end
     cuts, i = [], len(spots) - 1
     while i:
-        cuts.append(spots[i])
-        i = origin[i]
+        cuts.append(int(spots[i]))
+        i = int(origin[i])
     return cuts[::-1]
 
 
@@ -72,12 +75,14 @@ def allowed_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarra
     sentence = np.flatnonzero(ends_sentence[ids]) + 1
     penalty[sentence] = SENTENCE_PENALTY
     penalty[doc_ends] = 0
-    places = np.union1d(sentence, doc_ends)
+    allowed = np.zeros(len(ids) + 1, bool)
+    allowed[sentence] = allowed[doc_ends] = True
+    places = np.flatnonzero(allowed)
     before = np.append(0, places[:-1])
     far = np.flatnonzero(places - before > 2 * BREAK_STEP)
     if len(far):
-        extra = [np.arange(before[i] + BREAK_STEP, places[i], BREAK_STEP) for i in far]
-        places = np.union1d(places, np.concatenate(extra))
+        allowed[np.concatenate([np.arange(before[i] + BREAK_STEP, places[i], BREAK_STEP) for i in far])] = True
+        places = np.flatnonzero(allowed)
     return places, penalty[places]
 
 

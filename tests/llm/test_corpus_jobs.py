@@ -176,6 +176,20 @@ def test_cuts_are_the_cheapest():
         assert cost(packing.choose_cuts(places, penalties, 12)) == min(map(cost, options))
 
 
+def test_cuts_over_many_windows_are_the_cheapest():
+    for seed in range(20):
+        made = np.random.default_rng(seed)
+        places = np.cumsum(made.integers(1, 30, 500))
+        penalties = made.choice([0, 8, 24], 500)
+        costs = {0: 0}
+        for place, penalty in zip(places.tolist(), penalties.tolist()):
+            costs[place] = penalty + min(cost + 100 - place + j for j, cost in costs.items() if j >= place - 100)
+        cuts = packing.choose_cuts(places, penalties, 100)
+        sizes = np.diff([0, *cuts])
+        assert sizes.max() <= 100 and cuts[-1] == places[-1]
+        assert (100 - sizes).sum() + penalties[np.isin(places, cuts)].sum() == costs[places[-1]]
+
+
 def test_id_files_round_trip(docs, tmp_path):
     made = np.random.default_rng(1)
     stored = [(i, made.integers(0, top, int(made.integers(1, 2000)), np.uint64).astype("<u4"))
